@@ -553,3 +553,13 @@ def approx_distinct_pincodes_by_state(enrol: DataFrame, lg_config_k: int = 12) -
     """
     return enrol.groupBy("state").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("pin_code", lg_config_k)).alias("n_pin_codes_est"))
+
+
+TALLY_UPSERT_SQL = """
+SELECT enrol_date, registrar, agency, state, district, sub_district, pin_code, gender, age,
+       CAST(sum(n_generated) AS BIGINT) AS n_generated, CAST(sum(n_rejected) AS BIGINT) AS n_rejected,
+       CAST(sum(mobile) AS BIGINT) AS mobile, CAST(sum(email) AS BIGINT) AS email,
+       count(*) AS n_source_rows
+FROM (SELECT DISTINCT * FROM enrolments)
+GROUP BY enrol_date, registrar, agency, state, district, sub_district, pin_code, gender, age
+"""

@@ -144,3 +144,11 @@ def run_kpi_report(enrol: DataFrame, out_dir: str, parallelism: int = 4) -> Data
 def kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All enrolment results of the report, written to a new output folder."""
     return run_kpi_report(load_enrolments(spark, data_dir), new_output_dir(spark, "enrol_kpi_report"))
+
+
+def tally_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the enrolment rows into a new keyed tally table and return its tallies."""
+    from tessera.plans.state_tables import TallyTable
+    table = TallyTable(spark, new_output_dir(spark, "enrol_tally"))
+    table.merge(load_enrolments(spark, data_dir))
+    return table.tally()
