@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,9 +73,15 @@ def rejection_training_rows(enrol: DataFrame) -> DataFrame:
         F.try_divide(F.col("n_rejected").cast("double"), applications).alias("rejection_share"))
 
 
-def fit_rejection_model(rows: DataFrame, reg: float = 0.01) -> PipelineModel:
-    """Weighted least-squares model of the rejection share from state,
-    agency, gender and age band (one-hot; unseen values share a bucket)."""
+def fit_rejection_model(rows: DataFrame, regs: tuple[float, ...] = (0.01, 0.1, 1.0, 10.0),
+                        seed: int = 11) -> PipelineModel:
+    """Weighted ridge regression of the rejection share on state, agency,
+    gender and age band (one-hot; unseen values share a bucket).
+
+    The ridge strength is chosen on a held-out fifth of the training rows
+    (weighted mean squared error), so categories with few tallies are shrunk
+    towards the overall mean instead of being fitted to noise.
+    """
     train = rows.where(F.col("rejection_share").isNotNull() & (F.col("applications") > 0))
     stages = []
     for c in _CATEGORIES:
@@ -82,10 +90,15 @@ def fit_rejection_model(rows: DataFrame, reg: float = 0.01) -> PipelineModel:
     stages.append(OneHotEncoder(inputCols=[f"{c}_ix" for c in _CATEGORIES],
                                 outputCols=[f"{c}_vec" for c in _CATEGORIES], handleInvalid="keep"))
     stages.append(VectorAssembler(inputCols=[f"{c}_vec" for c in _CATEGORIES], outputCol="features"))
-    stages.append(LinearRegression(featuresCol="features", labelCol="rejection_share",
-                                   weightCol="applications", regParam=reg, elasticNetParam=0.0,
-                                   predictionCol="raw_prediction"))
-    return Pipeline(stages=stages).fit(train)
+    lr = LinearRegression(featuresCol="features", labelCol="rejection_share",
+                          weightCol="applications", elasticNetParam=0.0, predictionCol="raw_prediction")
+    stages.append(lr)
+    grid = ParamGridBuilder().addGrid(lr.regParam, list(regs)).build()
+    evaluator = RegressionEvaluator(labelCol="rejection_share", predictionCol="raw_prediction",
+                                    weightCol="applications", metricName="mse")
+    search = TrainValidationSplit(estimator=Pipeline(stages=stages), estimatorParamMaps=grid,
+                                  evaluator=evaluator, trainRatio=0.8, seed=seed)
+    return search.fit(train).bestModel
 
 
 def score_rejection(model: PipelineModel, rows: DataFrame) -> DataFrame:

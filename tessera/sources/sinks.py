@@ -15,11 +15,13 @@ def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as headerless CSV part files into a new folder ``path``.
 
     Leading and trailing spaces are kept (Spark's CSV writer trims them by
-    default).  NULL is written as an empty field and the empty string as
-    ``""``, so the two stay distinct when read back with ``read_csv``.
+    default).  Quotes inside fields are doubled, NULL is written as an empty
+    field and the empty string as ``""``, so the two stay distinct when read
+    back with ``read_csv``.
     """
     (df.write.mode("errorifexists")
      .option("header", False)
+     .option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False)
      .csv(path))
@@ -29,6 +31,8 @@ def read_csv(spark, path: str, schema: T.StructType) -> DataFrame:
     """Read a folder written by ``write_csv`` back under its schema."""
     return (spark.read.schema(schema)
             .option("header", False)
+            .option("escape", '"')
+            .option("nullValue", "\u0000")
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .option("mode", "FAILFAST")
