@@ -97,8 +97,8 @@ def test_lookup_last_and_last_nonempty(spark):
                         ev(102, '<d><nv n="OfferId" v="O" /><nv n="Price" v="NaN" /></d>', dev="d3")])
     got = [tuple(r) for r in ops.max_price_by_offer(df).collect()]
     assert got == [("O", 9.5), ("", 0.0)]
-    f = ops.features(df, ops.OFFERS).where("device_id = 'd1'").select(attr("Price")).collect()
-    assert f == []  # attrs are not part of the feature table
+    parsed = ops.readable_events(df, ops.OFFERS).where("device_id = 'd1'")
+    assert [r[0] for r in parsed.select(attr("Price")).collect()] == [""]
 
 
 def test_strict_values_and_defaults(spark):

@@ -39,7 +39,7 @@ def lines(spark, values):
 
 def test_word_count_split_rules(spark):
     got = dict((r.word, r.n) for r in ops.word_count(lines(spark, [" a  b  ", "", "   ", "A a a."])).collect())
-    assert got == {"": 3, "a": 3, "b": 1, "A": 1, "a.": 1}
+    assert got == {"": 3, "a": 2, "b": 1, "A": 1, "a.": 1}
 
 
 def brute_normal(values):
@@ -106,7 +106,8 @@ def test_airport_parsing_and_latitude(spark):
     ]
     parsed, quarantine = parse_airport_lines(lines(spark, rows))
     got = {r.airport_id: r for r in parsed.collect()}
-    assert got[1].name == 'Big, "Intl" Field' and got[1].iata is None and got[1].icao is None
+    # a quoted \N is text; only an unquoted one means missing
+    assert got[1].name == 'Big, "Intl" Field' and got[1].iata is None and got[1].icao == "\\N"
     assert got[2].iata is None and got[2].country == "United States "
     assert None in got and got[None].latitude is None
     assert quarantine.count() == 1
