@@ -245,7 +245,7 @@ def device_daily_viewing(log: DataFrame) -> DataFrame:
 def channel_hourly_audience(log: DataFrame) -> DataFrame:
     """Distinct devices and tuning events per channel and hour."""
     f = features(log, [TUNING]).where(F.col("channel_number").isNotNull())
-    return (f.groupBy("channel_number", F.date_trunc("hour", "event_ts").alias("hour_start"))
+    return (f.groupBy("channel_number", hour_start(F.col("event_ts")).alias("hour_start"))
             .agg(F.count_distinct("device_id").alias("n_devices"), F.count(F.lit(1)).alias("n_events")))
 
 
@@ -338,6 +338,19 @@ def event_code_mix(log: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_events"), F.count_distinct("device_id").alias("n_devices")))
 
 
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 of a TIMESTAMP_NTZ, independent of time zone."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("MICROSECOND", epoch, ts)
+
+
+def hour_start(ts: Column) -> Column:
+    """A TIMESTAMP_NTZ truncated to its clock hour, staying TIMESTAMP_NTZ."""
+    hour_us = 3600 * 1_000_000
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.floor(epoch_micros(ts) / hour_us) * hour_us, epoch)
+
+
 def receive_hour(secondary_ts: Column) -> Column:
     """The ``yyyyMMddHH`` receive hour as a timestamp; NULL when not a real hour."""
     s = secondary_ts
@@ -351,8 +364,8 @@ def late_arrivals(log: DataFrame, lateness_hours: int = 2) -> DataFrame:
     """Per event code: records, records received at least ``lateness_hours``
     after their event hour, and records with an unreadable receive hour."""
     r = receive_hour(F.col("secondary_ts"))
-    e = F.date_trunc("hour", F.col("event_ts"))
-    late = r >= e + F.make_dt_interval(hours=F.lit(lateness_hours))
+    e = hour_start(F.col("event_ts"))
+    late = r >= F.timestamp_add("HOUR", F.lit(lateness_hours), e)
     return (log.groupBy("event_code")
             .agg(F.count(F.lit(1)).alias("n_events"), F.count_if(F.coalesce(late, F.lit(False))).alias("n_late"),
                  F.count_if(r.isNull()).alias("n_unparsed")))
@@ -412,10 +425,6 @@ def event_sample(log: DataFrame, fraction: float = 0.01, seed: int = 17) -> Data
 # Ordered per-device figures: channel switches and sessions
 # --------------------------------------------------------------------------
 
-def epoch_micros(ts: Column) -> Column:
-    """Microseconds since 1970-01-01 of a TIMESTAMP_NTZ, independent of time zone."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_diff("MICROSECOND", epoch, ts)
 
 
 def channel_switches(log: DataFrame, bucket_minutes: int = 60) -> DataFrame:

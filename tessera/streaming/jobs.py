@@ -18,7 +18,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tessera.functions.words import is_blank_line, raw_words
 from tessera.operators import stb as stb_ops
 from tessera.operators.ranking import top_k
-from tessera.operators.stb import epoch_micros, receive_hour
+from tessera.operators.stb import epoch_micros, hour_start, receive_hour
 from tessera.plans.state_tables import DeviceStateTable
 from tessera.sources.stb_log import COLUMNS as STB_COLUMNS
 from tessera.sources.stb_log import parse_stb_lines
@@ -73,8 +73,8 @@ def is_late(event_ts: Column, secondary_ts: Column, hours: int) -> Column:
     """Received at least ``hours`` after the event's clock hour (an unreadable
     receive hour counts as on time)."""
     r = receive_hour(secondary_ts)
-    e = F.date_trunc("hour", event_ts)
-    return F.coalesce(r >= e + F.make_dt_interval(hours=F.lit(hours)), F.lit(False))
+    e = hour_start(event_ts)
+    return F.coalesce(r >= F.timestamp_add("HOUR", F.lit(hours), e), F.lit(False))
 
 
 # --------------------------------------------------------------------------
@@ -243,7 +243,6 @@ def hourly_event_counts_stream(events: DataFrame, out_dir: str, checkpoint: str,
     order no countable record is older than it, and a window whose state the
     watermark has evicted is final.  Returns the two queries (counts, late).
     """
-    window_end = F.date_trunc("hour", F.col("event_ts")) + F.make_dt_interval(hours=F.lit(1))
     late = is_late(F.col("event_ts"), F.col("secondary_ts"), lateness_hours + 1)
     marked = events.withColumn("late", late)
     late_q = _start(marked.where("late").drop("late").writeStream.format("parquet")
@@ -254,7 +253,6 @@ def hourly_event_counts_stream(events: DataFrame, out_dir: str, checkpoint: str,
                .withWatermark("t", f"{watermark_hours} hours")
                .groupBy(F.window("t", "1 hour"), "event_code").agg(F.count(F.lit(1)).alias("n_events"))
                .select(F.col("window.start").alias("w"), "event_code", "n_events"))
-    del window_end
     count_q = _keyed_update(counted, f"{out_dir}/counts", f"{checkpoint}/counts", trigger)
     return [count_q, late_q]
 
