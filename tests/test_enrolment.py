@@ -68,6 +68,7 @@ def enrol_df(spark, rows):
     return spark.createDataFrame(rows, SCHEMA)
 
 
+# Made-up enrolment rows for the hand-built cases.
 def row(state="S", district="D", agency="A", gender="M", age=30, gen=1, rej=0, date="20260201",
         registrar="R", sub="SD", pin="110001", mobile=1, email=1):
     return (date, registrar, agency, state, district, sub, pin, gender, age, gen, rej, mobile, email)

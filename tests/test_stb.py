@@ -61,6 +61,7 @@ def ev(code, payload, dev="d1", ts=None, sec=None):
     return (code, payload, dev, ts, sec)
 
 
+# Made-up payloads: readable ones map to their attributes, the rest to None.
 PAYLOAD_CASES = {
     '<d><nv n="A" v="1" /></d>': [("A", "1")],
     ' <d><nv n="A" v=" x &amp; y " /></d>': [("A", " x & y ")],
