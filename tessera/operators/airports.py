@@ -63,3 +63,12 @@ SELECT country, count(*) AS n_lines, count(DISTINCT airport_id) AS n_airports,
        count(DISTINCT CASE WHEN {_LAT} > CAST(40 AS FLOAT) THEN airport_id END) AS n_north
 FROM {AIRPORTS_VIEW} GROUP BY country
 """
+
+AIRPORT_CSV_INGEST_SQL = f"""
+SELECT CASE WHEN regexp_full_match(trim({_field(0)}), '[+-]?[0-9]+') THEN TRY_CAST(trim({_field(0)}) AS BIGINT) END
+         AS airport_id,
+       {_field(1)} AS name, {_field(2)} AS city, {_field(3)} AS country, {_field(4)} AS iata,
+       {_field(5)} AS icao, {_field(6)} AS latitude, {_field(7)} AS longitude, {_field(8)} AS altitude,
+       {_field(9)} AS utc_offset, {_field(10)} AS dst, {_field(11)} AS tz_name
+FROM {_FIELDS} WHERE len(tok) = 12
+"""

@@ -563,3 +563,23 @@ SELECT enrol_date, registrar, agency, state, district, sub_district, pin_code, g
 FROM (SELECT DISTINCT * FROM enrolments)
 GROUP BY enrol_date, registrar, agency, state, district, sub_district, pin_code, gender, age
 """
+
+
+def _csv_text_sql(i: int) -> str:
+    t = f"tok[{i + 1}]"
+    return (f"(CASE WHEN length({t}) >= 2 AND starts_with({t}, '\"') AND ends_with({t}, '\"') "
+            f"THEN replace({t}[2:-2], '\"\"', '\"') ELSE {t} END)")
+
+
+def _csv_int_sql(i: int) -> str:
+    x = f"trim({_csv_text_sql(i)})"
+    return f"(CASE WHEN regexp_full_match({x}, '[+-]?[0-9]+') THEN TRY_CAST({x} AS INTEGER) END)"
+
+
+CSV_INGEST_SQL = f"""
+SELECT {', '.join(f"nullif({_csv_text_sql(i)}, '') AS {c}" for i, c in enumerate(COLUMNS[:8]))},
+       {', '.join(f"{_csv_int_sql(i + 8)} AS {c}" for i, c in enumerate(COLUMNS[8:]))}
+FROM (SELECT regexp_extract_all(line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1) AS tok
+      FROM (SELECT regexp_replace(value, '\r$', '') AS line FROM enrol_lines) WHERE line <> '')
+WHERE len(tok) = 13 AND {_csv_text_sql(0)} <> 'enrol_date'
+"""

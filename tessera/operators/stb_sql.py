@@ -233,3 +233,13 @@ FROM (SELECT device_id, event_ts,
             FROM stb_events))
 GROUP BY device_id, sid
 """
+
+LOG_INGEST_SQL = r"""
+SELECT f[1] AS server_id, f[2] AS request_type, CAST(trim(f[3]) AS INTEGER) AS event_code,
+       CAST(f[4] AS TIMESTAMP) AS event_ts, f[5] AS payload, f[6] AS device_id, f[7] AS secondary_ts
+FROM (SELECT string_split(regexp_replace(value, '[ \r]+$', ''), '^') AS f FROM stb_lines)
+WHERE len(f) = 7 AND f[1] || f[2] || f[3] || f[4] || f[5] || f[6] || f[7] IS NOT NULL
+  AND regexp_full_match(trim(f[3]), '[+-]?[0-9]+') AND TRY_CAST(trim(f[3]) AS INTEGER) IS NOT NULL
+  AND regexp_full_match(f[4], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?')
+  AND TRY_CAST(f[4] AS TIMESTAMP) IS NOT NULL
+"""

@@ -45,6 +45,7 @@ CASES = [
     (jobs.district_name_collisions, ops.DISTRICT_NAME_COLLISIONS_SQL),
     (jobs.top_rows_per_agency, ops.TOP_ROWS_PER_AGENCY_SQL),
     (jobs.tally_upsert, ops.TALLY_UPSERT_SQL),
+    (jobs.csv_ingest, ops.CSV_INGEST_SQL),
     (sql_query, EXAMPLE_QUERY_SQL),
 ]
 

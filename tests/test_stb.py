@@ -35,6 +35,7 @@ CASES = [
     (jobs.device_sessions, sql.DEVICE_SESSIONS_SQL), (jobs.explode_attributes, sql.EXPLODE_ATTRIBUTES_SQL),
     (jobs.event_dedup, sql.EVENT_DEDUP_SQL), (jobs.payload_validation, sql.PAYLOAD_VALIDATION_SQL),
     (jobs.latest_power_state, sql.LATEST_POWER_STATE_SQL),
+    (jobs.log_ingest, sql.LOG_INGEST_SQL),
 ]
 
 

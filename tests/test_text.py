@@ -21,6 +21,7 @@ CASES = [
     (jobs.airports_above_latitude, air.AIRPORTS_ABOVE_LATITUDE_SQL),
     (jobs.airport_country_counts, air.AIRPORT_COUNTRY_COUNTS_SQL),
     (jobs.word_count, ops.WORD_COUNT_SQL),
+    (jobs.airport_csv_ingest, air.AIRPORT_CSV_INGEST_SQL),
 ]
 
 
