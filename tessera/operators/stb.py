@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.fields import int_or_null
 from tessera.functions.payload import (
-    any_attr_equals, attr, attr_nonempty, decimal_or_null, has_attr, parse_payload)
+    attr, attr_nonempty, decimal_or_null, has_attr, parse_payload)
 from tessera.operators.ranking import pct, sorted_desc, top_k
 from tessera.sources.stb_log import COLUMNS
 
