@@ -198,3 +198,20 @@ def test_kpi_report_writes_every_result(spark, data_dir, tmp_path):
     assert counts["enrol_top_states"] == 3 and counts["enrol_state_count"] == 1
     with pytest.raises(Exception):
         jobs.run_kpi_report(jobs.load_enrolments(spark, data_dir), out)
+
+
+def test_top_rows_limit_runs_before_the_shuffle(spark, data_dir):
+    plan = ops.top_rows_per_agency(jobs.load_enrolments(spark, data_dir))._jdf \
+        .queryExecution().executedPlan().toString()
+    lines = [line.strip() for line in plan.splitlines()]
+    kinds = [("limit" if "WindowGroupLimit" in x else "exchange") for x in lines
+             if "WindowGroupLimit" in x or "Exchange hashpartitioning(agency" in x]
+    assert kinds == ["limit", "exchange", "limit"]
+
+
+def test_top_k_avoids_a_full_sort(spark, data_dir):
+    plan = ops.top_states(jobs.load_enrolments(spark, data_dir))._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
+    scan = [x for x in plan.splitlines() if "FileScan" in x][0]
+    read = scan[scan.index("[") + 1:scan.index("]")]
+    assert sorted(c.split("#")[0] for c in read.split(",")) == ["n_generated", "state"]
