@@ -10,9 +10,10 @@ Documents with equal sets, which may be a third of a corpus, are first
 collapsed to one representative.  A band bucket offers each member to two
 pivots, its smallest and its largest id; for buckets of up to three members
 these are all pairs.  Once the links found so far are joined into components,
-larger buckets that still hold several components offer the pairs between
-different components whose one-bit sketches leave a link possible.  So large
-groups cost a few pairs per member, and no pair within a bucket goes unseen.
+larger buckets may still hold several.  There, members of the smaller component
+are compared with all of the larger one, a chunk at a time.  So large groups cost
+a few rows per member, and no pair within a bucket goes unseen, but for those
+whose four-bit sketches rule a link out.
 
 With 24 bands of four values, a pair at exactly 0.75 is missed with a
 probability of 1e-4, and more similar pairs with less.
@@ -26,9 +27,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
@@ -38,8 +40,8 @@ from tessera.llm.text import WordHashes, as_bytes, chunks_by_size, lower_words
 SHINGLE = 5
 PERMUTATIONS, BAND = 48, 4
 BANDS = 2 * PERMUTATIONS // BAND
-#: One-bit sketches of a pair at 0.75 differ in 12 of 96 bits on average, with a deviation of 3.2.
-MOST_DIFFERENT_BITS = 30
+#: Sketches keep four bits of each signature value.  A pair at 0.75 differs in 22.5 of 96 values, with a deviation of 4.2.
+MOST_DIFFERENT = 42
 
 _RNG = np.random.default_rng(20)
 _XOR = _RNG.integers(0, 1 << 63, PERMUTATIONS, dtype=np.uint64)
@@ -74,7 +76,7 @@ def shingles(texts: list[bytes | None], hashes: WordHashes) -> tuple[np.ndarray,
 
 
 def signature(hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Band keys and one-bit sketches of the non-empty sets that start at ``starts``."""
+    """Band keys and four-bit sketches of the non-empty sets that start at ``starts``."""
     least = np.empty((PERMUTATIONS, len(starts)), np.uint64)
     most = np.empty_like(least)
     for k in range(PERMUTATIONS):
@@ -85,9 +87,9 @@ def signature(hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nd
     keys = np.arange(1, BANDS + 1, dtype=np.uint64)[:, None] * _BASE
     for j in range(BAND):  # values of one permutation never meet in a band
         keys = _mix(keys ^ values[j * BANDS:(j + 1) * BANDS]) * _BASE
-    bits = np.packbits((values & np.uint64(1)).astype(np.uint8).T, axis=1)
-    bits = np.pad(bits, ((0, 0), (0, -bits.shape[1] % 8)))
-    return np.ascontiguousarray(keys.T).view(np.int64), np.ascontiguousarray(bits).view(np.int64)
+    nibbles = (values & np.uint64(15)).astype(np.uint8).T
+    sketch = np.ascontiguousarray(nibbles[:, ::2] << 4 | nibbles[:, 1::2])
+    return np.ascontiguousarray(keys.T).view(np.int64), sketch.view(np.int64)
 
 
 def signatures(docs: DataFrame) -> DataFrame:
@@ -138,10 +140,37 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", as_bytes("text").alias("text")).mapInArrow(run, f"doc_id {kind}, shingles array<long>")
 
 
+def differing(x: Column, y: Column) -> Column:
+    """In how many signature values two sketches differ."""
+    total = F.lit(0)
+    for i in range(2 * PERMUTATIONS // 16):
+        bits = x[i].bitwiseXOR(y[i])
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
+        total = total + F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
+    return total
+
+
+def having_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose id is among ``ids``, and a few others.
+
+    The ids become a bitmap of their hashes, eight bits for each, so the texts
+    are filtered where they are read and need not be shuffled for a join.
+    """
+    places = 8 * ids.count() + 1
+    place = lambda: F.pmod(F.xxhash64("doc_id"), F.lit(places))
+    bitmaps = saved(ids.select(place().alias("place")).groupBy(F.bitmap_bucket_number("place").alias("part"))
+                    .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bitmap")), "ids")
+    bit = F.bitmap_bit_position("place")
+    byte = F.conv(F.hex(F.substring(F.col("bitmap"), F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (docs.withColumn("place", place()).withColumn("part", F.bitmap_bucket_number("place")).join(bitmaps, "part")
+            .where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(*docs.columns))
+
+
 def confirmed(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose full shingle sets are similar enough."""
     needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = saved(shingle_sets(docs.join(needed, "doc_id", "left_semi")), "shingles")
+    sets = saved(shingle_sets(having_ids(docs.select("doc_id", "text"), needed)), "shingles")
     left = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b"))
     right = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a"))
     both = F.size(F.array_intersect("set_a", "set_b"))
@@ -149,6 +178,59 @@ def confirmed(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
             .where(100 * both >= percent * (F.size("set_a") + F.size("set_b") - both)).select("a", "b").distinct())
 
 
+def remaining_links(docs: DataFrame, members: DataFrame, found: DataFrame, classes: DataFrame, tried: DataFrame,
+                    percent: int, chunk: int = 500) -> DataFrame:
+    """Links between different components that still share a bucket of ``members (bucket, rep)``.
+
+    In each such bucket, the members of a smaller component ask the larger ones.
+    To ask a single document makes a pair.  A component of more documents is cut
+    into chunks, and each asker is compared with a whole chunk at a time, so the
+    rows that move grow with the members, not with their pairs.
+    """
+    component = F.coalesce("component", "rep").alias("component")
+    placed = members.join(found.withColumnRenamed("node", "rep"), "rep", "left").select("bucket", "rep", component)
+    sizes = found.groupBy("component").agg(F.count("*").alias("size"))
+    parts = saved(placed.groupBy("bucket", "component").agg(F.min("rep").alias("one"))
+                  .join(sizes, "component", "left").withColumn("size", F.coalesce("size", F.lit(1))), "parts")
+    several = parts.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    asked = parts.join(several, "bucket", "left_semi")
+    rank = lambda side: F.struct(F.col(f"{side}.size"), F.col(f"{side}.component"))
+    known = classes.select(F.col("rep").alias("one"), "sketch", "n")
+    asker = (placed.join(asked.select("bucket", "component", "size"), ["bucket", "component"])
+             .withColumnRenamed("rep", "one").join(known, "one"))
+    likely = ((F.col("y.size") > 1) | (differing(F.col("x.sketch"), F.col("y.sketch")) <= MOST_DIFFERENT)
+              & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")))
+    asks = saved(asker.alias("x").join(asked.join(known, "one").alias("y"), "bucket").where((rank("x") < rank("y")) & likely)
+                 .select(F.col("x.one").alias("x"), F.col("y.component").alias("component"), F.col("y.one").alias("y"),
+                         F.col("y.size").alias("size")).distinct(), "asks")
+    single = (asks.where("size = 1").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+              .join(tried, ["a", "b"], "left_anti"))
+    grouped = asks.where("size > 1").select("x", "component", "size").distinct()
+    chunks = F.ceil(F.col("size") / chunk).cast("int")
+    whole = found.join(grouped.select("component", "size").distinct(), "component").select(
+        F.col("node").alias("doc_id"), "component", F.pmod(F.xxhash64("node"), chunks).cast("int").alias("chunk"), F.lit(False).alias("asks"))
+    askers = grouped.select(F.col("x").alias("doc_id"), "component", F.explode(F.sequence(F.lit(0), chunks - 1)).alias("chunk"),
+                            F.lit(True).alias("asks"))
+    rows = saved(whole.unionAll(askers), "chunks")
+    sets = saved(shingle_sets(having_ids(docs, rows.select("doc_id").distinct())), "shingles")
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        members, askers = group[~group["asks"]], group[group["asks"]]
+        out: list[tuple[int, int]] = []
+        if len(members) and len(askers):
+            size = members["shingles"].map(len).to_numpy()
+            flat, owner = np.concatenate(members["shingles"].tolist()), np.repeat(np.arange(len(members)), size)
+            for name, own in zip(askers["doc_id"], askers["shingles"]):
+                both = np.bincount(owner[np.isin(flat, own)], minlength=len(members))
+                near = 100 * both >= percent * (size + len(own) - both)
+                out += [(min(name, m), max(name, m)) for m in members["doc_id"].to_numpy()[near]]
+        return pd.DataFrame(out, columns=["a", "b"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return confirmed(docs, saved(single, "pairs"), percent).unionAll(
+        rows.join(sets, "doc_id").groupBy("component", "chunk").applyInPandas(compare, f"a {kind}, b {kind}").distinct())
+
+
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """``doc_id, n_shingles, component_id`` of every row of ``docs (doc_id, text)``.
 
@@ -168,27 +250,15 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         F.col("low").alias("a"), F.col("rep").alias("b")).unionAll(
         offered.where((F.col("rep") != F.col("high")) & (F.col("size") > 2)).where(similar(F.col("n"), F.col("high_n")))
         .select(F.col("rep").alias("a"), F.col("high").alias("b")))
-    pairs = saved(star.distinct(), "pairs")
+    sketch = lambda name: classes.select(F.col("rep").alias(name), F.col("sketch").alias(f"sketch_{name}"))
+    pairs = saved(star.distinct().join(sketch("b"), "b").join(sketch("a"), "a")
+                  .where(differing(F.col("sketch_a"), F.col("sketch_b")) <= MOST_DIFFERENT).select("a", "b"), "pairs")
     links = saved(confirmed(docs, pairs, percent), "links")
     found = connected_components(links)
 
-    # Larger buckets: pairs between components that no pivot has joined.
-    part = (offered.where("size > 3").select("bucket", "rep", "n")
-            .join(found.withColumnRenamed("node", "rep"), "rep", "left")
-            .withColumn("component", F.coalesce("component", "rep")))
-    split = part.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    open_part = part.join(split.select("bucket"), "bucket", "left_semi").join(classes.select("rep", "sketch"), "rep")
-    x = open_part.select("bucket", *[F.col(c).alias(f"{c}_x") for c in ("rep", "n", "component", "sketch")])
-    y = open_part.select("bucket", *[F.col(c).alias(f"{c}_y") for c in ("rep", "n", "component", "sketch")])
-    unlike = sum(F.bit_count(F.col("sketch_x")[i].bitwiseXOR(F.col("sketch_y")[i])) for i in range(-(-2 * PERMUTATIONS // 64)))
-    rest = saved(x.join(y, "bucket").where((F.col("component_x") < F.col("component_y")) & similar(F.col("n_x"), F.col("n_y"))
-                                           & (unlike <= MOST_DIFFERENT_BITS))
-                 .select(F.least("rep_x", "rep_y").alias("a"), F.greatest("rep_x", "rep_y").alias("b")).distinct()
-                 .join(pairs, ["a", "b"], "left_anti"), "pairs")
-    if not rest.isEmpty():
-        more = saved(confirmed(docs, rest, percent), "links")
-        if not more.isEmpty():
-            found = connected_components(links.unionAll(more))
+    more = saved(remaining_links(docs, offered.where("size > 3").select("bucket", "rep"), found, classes, pairs, percent), "links")
+    if not more.isEmpty():
+        found = connected_components(links.unionAll(more))
     named = classes.select("set_key", "rep").join(found.withColumnRenamed("node", "rep"), "rep", "left")
     return (signed.join(named.select("set_key", F.coalesce("component", "rep").alias("component_id")), "set_key", "left")
             .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
