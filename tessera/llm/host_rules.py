@@ -84,7 +84,7 @@ def base_failed() -> Column:
 def soft_failed() -> Column:
     """Signs of poor text that alone don't reject a document."""
     return ((10 * F.col("n_symbols") > F.col("n_words")) | (10 * F.col("n_dup_lines") > 3 * F.col("n_lines"))
-            | ~(F.col("word_chars") / F.col("n_words")).between(2, 15))
+            | ~(F.col("word_chars") / F.greatest("n_words", F.lit(1))).between(2, 15))
 
 
 def host_verdicts(measures: DataFrame, most_failures: float = 0.5) -> DataFrame:

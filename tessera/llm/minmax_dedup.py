@@ -7,10 +7,9 @@ documents that agree in a band are candidates.  Every link is confirmed on the
 full shingle sets: linked means a Jaccard similarity of 0.75 or more.
 
 Documents with equal sets, which may be a third of a corpus, are first
-collapsed to one representative.  A band bucket offers each member to two
-pivots, its smallest and its largest id; for buckets of up to three members
-these are all pairs.  Once the links found so far are joined into components,
-larger buckets may still hold several.  There, members of the smaller component
+collapsed to one representative.  A band bucket pairs each member with its
+smallest id, the pivot.  Once the links found so far are joined into components,
+buckets of three or more may still hold several.  There, members of the smaller component
 are compared with all of the larger one, a chunk at a time.  So large groups cost
 a few rows per member, and no pair within a bucket goes unseen, but for those
 whose four-bit sketches rule a link out.
@@ -243,20 +242,17 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     similar = lambda m, n: 100 * F.least(m, n) >= percent * F.greatest(m, n)
     members = classes.select(F.explode("bands").alias("bucket"), "rep", "n")
     buckets = members.groupBy("bucket").agg(
-        F.min("rep").alias("low"), F.min_by("n", "rep").alias("low_n"), F.max("rep").alias("high"),
-        F.max_by("n", "rep").alias("high_n"), F.count("*").alias("size")).where("size > 1")
+        F.min("rep").alias("pivot"), F.min_by("n", "rep").alias("pivot_n"), F.count("*").alias("size")).where("size > 1")
     offered = saved(members.join(buckets, "bucket"), "buckets")
-    star = offered.where(F.col("rep") != F.col("low")).where(similar(F.col("n"), F.col("low_n"))).select(
-        F.col("low").alias("a"), F.col("rep").alias("b")).unionAll(
-        offered.where((F.col("rep") != F.col("high")) & (F.col("size") > 2)).where(similar(F.col("n"), F.col("high_n")))
-        .select(F.col("rep").alias("a"), F.col("high").alias("b")))
+    star = offered.where((F.col("rep") != F.col("pivot")) & similar(F.col("n"), F.col("pivot_n"))).select(
+        F.col("pivot").alias("a"), F.col("rep").alias("b"))
     sketch = lambda name: classes.select(F.col("rep").alias(name), F.col("sketch").alias(f"sketch_{name}"))
     pairs = saved(star.distinct().join(sketch("b"), "b").join(sketch("a"), "a")
                   .where(differing(F.col("sketch_a"), F.col("sketch_b")) <= MOST_DIFFERENT).select("a", "b"), "pairs")
     links = saved(confirmed(docs, pairs, percent), "links")
     found = connected_components(links)
 
-    more = saved(remaining_links(docs, offered.where("size > 3").select("bucket", "rep"), found, classes, pairs, percent), "links")
+    more = saved(remaining_links(docs, offered.where("size > 2").select("bucket", "rep"), found, classes, pairs, percent), "links")
     if not more.isEmpty():
         found = connected_components(links.unionAll(more))
     named = classes.select("set_key", "rep").join(found.withColumnRenamed("node", "rep"), "rep", "left")
