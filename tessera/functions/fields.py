@@ -11,16 +11,16 @@ from pyspark.sql import functions as F
 
 # One field of a comma-separated line: either a double-quoted field (``""``
 # stands for one quote inside it) that ends at a comma or the line end, or
-# any run of characters without a comma.  Every match starts at the line
-# start or at a separating comma, so empty fields are kept.
-_CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*+"(?=,|$)|[^,]*)'
+# any run of characters without a comma.  The line gets a comma in front, so
+# every field, an empty first one too, is matched from the comma before it.
+_CSV_FIELD = r',("(?:[^"]|"")*+"(?=,|\z)|[^,]*)'
 
-_INT_TEXT = r"^[+-]?[0-9]+$"
+_INT_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def csv_tokens(line: Column) -> Column:
     """Raw fields of a comma-separated line, quotes still attached."""
-    return F.regexp_extract_all(line, F.lit(_CSV_FIELD), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
 
 
 def is_quoted(token: Column) -> Column:

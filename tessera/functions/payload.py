@@ -95,7 +95,7 @@ def any_attr_equals(name: str, value: str, attrs: str = "attrs") -> Column:
                     & (a.getField("value") == F.lit(value)))
 
 
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def decimal_or_null(text: Column) -> Column:

@@ -25,12 +25,12 @@ def raw_words(line: Column) -> Column:
     words, and an empty line gives one empty word.  Lines made only of spaces
     should be filtered out beforehand (see ``is_blank_line``).
     """
-    return F.split(F.regexp_replace(line, " +$", ""), " ", -1)
+    return F.split(F.rtrim(line), " ", -1)
 
 
 def is_blank_line(line: Column) -> Column:
     """True for a line made only of one or more spaces."""
-    return line.rlike("^ +$")
+    return (line != "") & (F.rtrim(line) == "")
 
 
 def _nfkc_lower(text: str | None) -> str | None:

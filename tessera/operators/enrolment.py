@@ -544,7 +544,7 @@ GROUP BY district HAVING count(*) >= 2
 """
 
 
-def approx_distinct_pincodes_by_state(enrol: DataFrame, lg_config_k: int = 12) -> DataFrame:
+def approx_distinct_pincodes_by_state(enrol: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct non-NULL postal codes per state.
 
     Uses mergeable HyperLogLog sketches: each task builds one sketch per

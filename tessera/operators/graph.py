@@ -48,5 +48,5 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
         change = new.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
         ranks = new.select("node", "rank")
         if change is None or change < tol:
-            break
-    return ranks
+            return ranks
+    raise RuntimeError(f"ranks still change by {change} after {max_iter} iterations")

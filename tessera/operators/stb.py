@@ -258,7 +258,7 @@ def offer_price_stats(log: DataFrame) -> DataFrame:
                  F.avg("price").alias("avg_price")))
 
 
-def approx_devices_per_channel(log: DataFrame, lg_config_k: int = 12) -> DataFrame:
+def approx_devices_per_channel(log: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct devices per channel from mergeable HLL sketches."""
     f = features(log, [TUNING]).where(F.col("channel_number").isNotNull())
     return f.groupBy("channel_number").agg(
@@ -357,7 +357,7 @@ def receive_hour(secondary_ts: Column) -> Column:
     text = F.concat(F.substr(s, F.lit(1), F.lit(4)), F.lit("-"), F.substr(s, F.lit(5), F.lit(2)),
                     F.lit("-"), F.substr(s, F.lit(7), F.lit(2)), F.lit(" "),
                     F.substr(s, F.lit(9), F.lit(2)), F.lit(":00:00"))
-    return F.when(s.rlike(r"^[0-9]{10}$"), text.try_cast("timestamp_ntz"))
+    return F.when(s.rlike(r"^[0-9]{10}\z"), text.try_cast("timestamp_ntz"))
 
 
 def late_arrivals(log: DataFrame, lateness_hours: int = 2) -> DataFrame:

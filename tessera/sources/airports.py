@@ -45,5 +45,5 @@ def read_airports(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]
 
 def latitude_f32(latitude):
     """Latitude text read as a 32-bit float; NULL when it is not a decimal number."""
-    number = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+    number = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
     return F.when(latitude.rlike(number), F.trim(latitude).try_cast("float"))

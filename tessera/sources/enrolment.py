@@ -32,7 +32,7 @@ def select_enrolment(df: DataFrame) -> DataFrame:
 
 def _classify_lines(lines: DataFrame) -> DataFrame:
     """Lines with their fields and a validity flag (blank lines removed)."""
-    line = F.regexp_replace(F.col("value"), r"\r$", "")
+    line = F.regexp_replace(F.col("value"), r"\r\z", "")
     with_fields = (lines
                    .select(F.col("value").alias("raw"), line.alias("line"))
                    .where(F.col("line") != "")
@@ -69,12 +69,17 @@ def read_enrol_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame
 
 
 def read_enrol_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Headerless enrolment CSV with column types inferred from the data.
+    """The 13 columns of headerless enrolment CSV, with types inferred from all lines.
 
-    Inference costs an extra pass over the input and a single stray value
-    turns a whole column into text; ``read_enrol_csv`` is the declared-schema
-    alternative for production.
+    A column gets the narrowest of int, bigint and double that holds all its
+    values, or stays text.  Inference costs an extra pass over the input and a
+    single stray value turns a whole column into text; ``read_enrol_csv`` is the
+    declared-schema alternative for production.
     """
-    raw = spark.read.csv(path, header=False, inferSchema=True, quote='"', escape='"')
-    names = COLUMNS + [f"extra_{i}" for i in range(max(0, len(raw.columns) - len(COLUMNS)))]
-    return raw.toDF(*names[:len(raw.columns)])
+    text = T.StructType([T.StructField(c, T.StringType()) for c in COLUMNS])
+    raw = spark.read.csv(path, schema=text, header=False, quote='"', escape='"')
+    kinds = ("int", "bigint", "double")
+    fits = raw.agg(*[F.coalesce(F.bool_and(F.col(c).try_cast(k).isNotNull() | F.col(c).isNull()) & (F.count(c) > 0), F.lit(False))
+                     .alias(f"{c} {k}") for c in COLUMNS for k in kinds]).first()
+    chosen = {c: next((k for k in kinds if fits[f"{c} {k}"]), "string") for c in COLUMNS}
+    return raw.select([F.col(c).cast(chosen[c]).alias(c) for c in COLUMNS])

@@ -27,11 +27,11 @@ SCHEMA = T.StructType([
 
 # Event time as written in the log: calendar date and time of day, with an
 # optional fraction of one to six digits.
-_TS_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+_TS_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 
 def _classified(lines: DataFrame) -> DataFrame:
-    line = F.regexp_replace(F.col("value"), r"[ \r]+$", "")
+    line = F.regexp_replace(F.col("value"), r"[ \r]+\z", "")
     parts = (lines.select(F.col("value").alias("raw"), line.alias("line"))
              .where(F.col("line") != "")
              .withColumn("f", F.split(F.col("line"), r"\^", -1)))

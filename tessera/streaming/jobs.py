@@ -232,16 +232,16 @@ def read_top_devices(spark: SparkSession, out_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def hourly_event_counts_stream(events: DataFrame, out_dir: str, checkpoint: str,
-                               lateness_hours: int = 2, watermark_hours: int = 5,
+                               lateness_hours: int = 2,
                                trigger: dict | None = None) -> list[StreamingQuery]:
     """Hourly event counts per code, with records received at least
     ``lateness_hours`` after their window's end set aside in ``out_dir/late``.
 
     Whether a record is late depends only on the record, so counts do not
-    depend on batch boundaries.  The event-time watermark trails the
-    newest event by ``watermark_hours``; with records arriving in receive
-    order no countable record is older than it, and a window whose state the
-    watermark has evicted is final.  Returns the two queries (counts, late).
+    depend on batch boundaries.  There is no watermark: one box with its clock
+    in the future would push it ahead and lose other boxes' records, and the
+    state is only one row per hour and code.  Returns the two queries (counts,
+    late).
     """
     late = is_late(F.col("event_ts"), F.col("secondary_ts"), lateness_hours + 1)
     marked = events.withColumn("late", late)
@@ -250,7 +250,6 @@ def hourly_event_counts_stream(events: DataFrame, out_dir: str, checkpoint: str,
                     trigger)
     counted = (marked.where(~F.col("late"))
                .withColumn("t", as_instant(F.col("event_ts")))
-               .withWatermark("t", f"{watermark_hours} hours")
                .groupBy(F.window("t", "1 hour"), "event_code").agg(F.count(F.lit(1)).alias("n_events"))
                .select(F.col("window.start").alias("w"), "event_code", "n_events"))
     count_q = _keyed_update(counted, f"{out_dir}/counts", f"{checkpoint}/counts", trigger)
@@ -265,7 +264,7 @@ def read_hourly_event_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     return latest.select(start.alias("window_start"), "event_code", "n_events")
 
 
-_SESSION_OUT = "device_id string, start_us long, end_us long, n_events long, closed boolean"
+_SESSION_OUT = "device_id string, start_us long, end_us long, n_events long"
 _SESSION_STATE = "start_us array<long>, end_us array<long>, n array<long>"
 
 
@@ -286,35 +285,25 @@ def _session_updater(gap_us: int):
         if state.exists:
             starts, ends, ns = state.get
             intervals.extend(zip(starts, ends, ns))
-        if not state.hasTimedOut:
-            for pdf in batches:
-                intervals.extend((int(u), int(u), 1) for u in pdf["us"])
+        for pdf in batches:
+            intervals.extend((int(u), int(u), 1) for u in pdf["us"])
         sessions = _merge_sessions(intervals, gap_us)
-        wm_us = state.getCurrentWatermarkMs() * 1000
-        closed = [s for s in sessions if s[1] + gap_us < wm_us]
-        open_ = [s for s in sessions if s[1] + gap_us >= wm_us]
-        rows = [(key[0], s, e, n, True) for s, e, n in closed] + \
-               [(key[0], s, e, n, False) for s, e, n in open_]
-        if open_:
-            state.update(([s[0] for s in open_], [s[1] for s in open_], [s[2] for s in open_]))
-            state.setTimeoutTimestamp(max(s[1] for s in open_) // 1000 + gap_us // 1000 + 1)
-        else:
-            state.remove()
-        yield pd.DataFrame(rows, columns=["device_id", "start_us", "end_us", "n_events", "closed"])
+        state.update(tuple([s[i] for s in sessions] for i in range(3)))
+        yield pd.DataFrame([(key[0], *s) for s in sessions], columns=["device_id", "start_us", "end_us", "n_events"])
     return update
 
 
 def sessions_stream(events: DataFrame, out_dir: str, checkpoint: str, gap_minutes: int = 30,
-                    lateness_hours: int = 2, watermark_hours: int = 5,
+                    lateness_hours: int = 2,
                     trigger: dict | None = None) -> list[StreamingQuery]:
     """Per-device sessions (events at most ``gap_minutes`` apart), with
     records received ``lateness_hours`` or more after their event hour set
     aside in ``out_dir/late``.
 
-    Each device's open sessions live in Spark's state store; a session is
-    emitted as closed once the watermark passes its end plus the gap, and
-    the device's open sessions are re-emitted whenever they change, so the
-    output always describes the current sessions.  Returns the two queries
+    Each device's sessions live in Spark's state store, three numbers each, and
+    are emitted again whenever the device has new records.  No watermark closes
+    them, so a record that fills an old gap still joins its sessions and one
+    clock in the future costs no other record.  Returns the two queries
     (sessions, late).
     """
     gap_us = gap_minutes * 60 * 1_000_000
@@ -323,25 +312,20 @@ def sessions_stream(events: DataFrame, out_dir: str, checkpoint: str, gap_minute
                     .option("path", f"{out_dir}/late").option("checkpointLocation", f"{checkpoint}/late"),
                     trigger)
     ok = (marked.where(~F.col("late"))
-          .select("device_id", epoch_micros(F.col("event_ts")).alias("us"),
-                  as_instant(F.col("event_ts")).alias("t"))
-          .withWatermark("t", f"{watermark_hours} hours"))
+          .select("device_id", epoch_micros(F.col("event_ts")).alias("us")))
     sessions = ok.groupBy("device_id").applyInPandasWithState(
         _session_updater(gap_us), _SESSION_OUT, _SESSION_STATE, "update",
-        GroupStateTimeout.EventTimeTimeout)
+        GroupStateTimeout.NoTimeout)
     session_q = _keyed_update(sessions, f"{out_dir}/sessions", f"{checkpoint}/sessions", trigger)
     return [session_q, late_q]
 
 
 def read_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Closed sessions plus each device's latest open sessions."""
+    """Each device's sessions as of its latest records."""
     b = read_batches(spark, f"{out_dir}/sessions", _SESSION_OUT)
-    closed = b.where("closed")
     last = b.groupBy("device_id").agg(F.max("batch_id").alias("batch_id"))
-    open_now = b.where(~F.col("closed")).join(last, ["device_id", "batch_id"])
+    both = b.join(last, ["device_id", "batch_id"])
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    both = closed.select("device_id", "start_us", "end_us", "n_events").unionByName(
-        open_now.select("device_id", "start_us", "end_us", "n_events"))
     return both.select("device_id", F.timestamp_add("MICROSECOND", F.col("start_us"), epoch).alias("session_start"),
                        F.timestamp_add("MICROSECOND", F.col("end_us"), epoch).alias("session_end"),
                        "n_events")
