@@ -10,10 +10,10 @@ Documents with equal sets, which may be a third of a corpus, are first
 collapsed to one representative.  A band bucket offers each member to two
 pivots, its smallest and its largest id; for buckets of up to three members
 these are all pairs.  Once the links found so far are joined into components,
-larger buckets may still hold several.  There, members of the smaller component
-are compared with all of the larger one, a chunk at a time.  So large groups cost
-a few rows per member, and no pair within a bucket goes unseen, but for those
-whose four-bit sketches rule a link out.
+larger buckets may still hold several.  There, members of the smaller components
+are compared with the others, a chunk at a time.  So large groups cost a few rows
+per member, and no pair within a bucket goes unseen, but for those whose four-bit
+sketches rule a link out.
 
 With 24 bands of four values, a pair at exactly 0.75 is missed with a
 probability of 1e-4, and more similar pairs with less.
@@ -178,57 +178,83 @@ def confirmed(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
             .where(100 * both >= percent * (F.size("set_a") + F.size("set_b") - both)).select("a", "b").distinct())
 
 
+def similar_in_blocks(members: DataFrame, askers: DataFrame, docs: DataFrame, percent: int, chunk: int = 500) -> DataFrame:
+    """Pairs ``(a, b)`` of an asker and a member of its ``topic`` whose full shingle sets are similar enough.
+
+    Both sides ``(topic, doc_id)`` are dealt into chunks of about ``chunk``
+    documents, and a task compares one chunk with one other.  It gives only true
+    links, so no pair moves, and no task holds more than two chunks.
+    """
+    parts = lambda side, name: side.groupBy("topic").agg(F.ceil(F.count("*") / chunk).cast("int").alias(name))
+    counts = parts(members, "member_parts").join(parts(askers, "asker_parts"), "topic")
+    every = lambda name: F.explode(F.sequence(F.lit(0), F.col(name) - 1))
+    own = lambda name: F.pmod(F.xxhash64("doc_id"), F.col(name)).cast("int")
+    rows = saved(members.join(counts, "topic").select(
+        "topic", "doc_id", own("member_parts").alias("m"), every("asker_parts").alias("k"), F.lit(False).alias("asks")).unionAll(
+        askers.join(counts, "topic").select(
+            "topic", "doc_id", every("member_parts").alias("m"), own("asker_parts").alias("k"), F.lit(True).alias("asks"))), "chunks")
+    sets = saved(shingle_sets(having_ids(docs, rows.select("doc_id").distinct())), "shingles")
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        members, askers = group[~group["asks"]], group[group["asks"]]
+        out: list[tuple] = []
+        if len(members) and len(askers):
+            names, size = members["doc_id"].to_numpy(), members["shingles"].map(len).to_numpy()
+            flat = np.concatenate(members["shingles"].tolist())
+            order = np.argsort(flat, kind="stable")
+            flat, owner = flat[order], np.repeat(np.arange(len(members)), size)[order]
+            for name, own in zip(askers["doc_id"], askers["shingles"]):
+                start, end = np.searchsorted(flat, own), np.searchsorted(flat, own, side="right")
+                hits = end - start
+                places = np.arange(hits.sum()) + np.repeat(start - np.cumsum(hits) + hits, hits)
+                both = np.bincount(owner[places], minlength=len(members))
+                near = 100 * both >= percent * (size + len(own) - both)
+                out += [(min(name, m), max(name, m)) for m in names[near] if m != name]
+        return pd.DataFrame(out, columns=["a", "b"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return rows.join(sets, "doc_id").groupBy("topic", "m", "k").applyInPandas(compare, f"a {kind}, b {kind}").distinct()
+
+
 def remaining_links(docs: DataFrame, members: DataFrame, found: DataFrame, classes: DataFrame, tried: DataFrame,
-                    percent: int, chunk: int = 500) -> DataFrame:
+                    percent: int, crowd: int = 16) -> DataFrame:
     """Links between different components that still share a bucket of ``members (bucket, rep)``.
 
-    In each such bucket, the members of a smaller component ask the larger ones.
-    To ask a single document makes a pair.  A component of more documents is cut
-    into chunks, and each asker is compared with a whole chunk at a time, so the
-    rows that move grow with the members, not with their pairs.
+    In each such bucket, the members of a smaller component ask the larger ones:
+    a component of one document makes a pair, one of more is compared in blocks.
+    A bucket with over ``crowd`` components holds texts that share a passage but
+    little else; there, members ask the largest component only, and those outside
+    it are compared with each other in blocks.  So the rows that move grow with
+    the members, not with their pairs.
     """
     component = F.coalesce("component", "rep").alias("component")
     placed = members.join(found.withColumnRenamed("node", "rep"), "rep", "left").select("bucket", "rep", component)
     sizes = found.groupBy("component").agg(F.count("*").alias("size"))
     parts = saved(placed.groupBy("bucket", "component").agg(F.min("rep").alias("one"))
                   .join(sizes, "component", "left").withColumn("size", F.coalesce("size", F.lit(1))), "parts")
-    several = parts.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    asked = parts.join(several, "bucket", "left_semi")
-    rank = lambda side: F.struct(F.col(f"{side}.size"), F.col(f"{side}.component"))
+    rank = F.struct("size", "component")
+    several = parts.groupBy("bucket").agg(F.count("*").alias("n_parts"), F.max(rank).alias("top")).where("n_parts > 1")
+    asked = parts.join(several, "bucket").select(
+        "bucket", "component", "one", "size", (F.col("n_parts") > crowd).alias("crowded"), (rank == F.col("top")).alias("largest"))
     known = classes.select(F.col("rep").alias("one"), "sketch", "n")
-    asker = (placed.join(asked.select("bucket", "component", "size"), ["bucket", "component"])
-             .withColumnRenamed("rep", "one").join(known, "one"))
+    asker = saved(placed.join(asked.where(~F.col("largest")).drop("one"), ["bucket", "component"])
+                  .withColumnRenamed("rep", "one").join(known, "one"), "askers")
+    above = F.struct("x.size", "x.component") < F.struct("y.size", "y.component")
     likely = ((F.col("y.size") > 1) | (differing(F.col("x.sketch"), F.col("y.sketch")) <= MOST_DIFFERENT)
               & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")))
-    asks = saved(asker.alias("x").join(asked.join(known, "one").alias("y"), "bucket").where((rank("x") < rank("y")) & likely)
+    asks = saved(asker.alias("x").join(asked.where("largest or not crowded").join(known, "one").alias("y"), "bucket")
+                 .where(above & likely)
                  .select(F.col("x.one").alias("x"), F.col("y.component").alias("component"), F.col("y.one").alias("y"),
                          F.col("y.size").alias("size")).distinct(), "asks")
     single = (asks.where("size = 1").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
               .join(tried, ["a", "b"], "left_anti"))
-    grouped = asks.where("size > 1").select("x", "component", "size").distinct()
-    chunks = F.ceil(F.col("size") / chunk).cast("int")
-    whole = found.join(grouped.select("component", "size").distinct(), "component").select(
-        F.col("node").alias("doc_id"), "component", F.pmod(F.xxhash64("node"), chunks).cast("int").alias("chunk"), F.lit(False).alias("asks"))
-    askers = grouped.select(F.col("x").alias("doc_id"), "component", F.explode(F.sequence(F.lit(0), chunks - 1)).alias("chunk"),
-                            F.lit(True).alias("asks"))
-    rows = saved(whole.unionAll(askers), "chunks")
-    sets = saved(shingle_sets(having_ids(docs, rows.select("doc_id").distinct())), "shingles")
-
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        members, askers = group[~group["asks"]], group[group["asks"]]
-        out: list[tuple[int, int]] = []
-        if len(members) and len(askers):
-            size = members["shingles"].map(len).to_numpy()
-            flat, owner = np.concatenate(members["shingles"].tolist()), np.repeat(np.arange(len(members)), size)
-            for name, own in zip(askers["doc_id"], askers["shingles"]):
-                both = np.bincount(owner[np.isin(flat, own)], minlength=len(members))
-                near = 100 * both >= percent * (size + len(own) - both)
-                out += [(min(name, m), max(name, m)) for m in members["doc_id"].to_numpy()[near]]
-        return pd.DataFrame(out, columns=["a", "b"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return confirmed(docs, saved(single, "pairs"), percent).unionAll(
-        rows.join(sets, "doc_id").groupBy("component", "chunk").applyInPandas(compare, f"a {kind}, b {kind}").distinct())
+    topic = lambda kind, name: F.concat(F.lit(kind), F.col(name).cast("string")).alias("topic")
+    grouped = asks.where("size > 1").select("x", "component").distinct()
+    whole = found.join(grouped.select("component").distinct(), "component")
+    crowds = asker.where("crowded").select(topic("bucket ", "bucket"), F.col("one").alias("doc_id"))
+    return confirmed(docs, saved(single, "pairs"), percent).unionAll(similar_in_blocks(
+        whole.select(topic("component ", "component"), F.col("node").alias("doc_id")).unionAll(crowds),
+        grouped.select(topic("component ", "component"), F.col("x").alias("doc_id")).unionAll(crowds), docs, percent))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
