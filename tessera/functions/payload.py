@@ -26,16 +26,27 @@ _XML_OPTIONS = {
     # keep spaces inside values exactly as written
     "ignoreSurroundingSpaces": "false",
 }
-_PROLOG = r"(?s)^\s*(<\?xml[^>]*\?>)?\s*(<!--.*?-->\s*)*"
+_MISC = r"<!--.*?-->\s*|<\?.*?\?>\s*"
+_PROLOG = rf"(?s)^\s*({_MISC}|<!DOCTYPE[^>\[]*(\[.*?\]\s*)?>\s*)*"
 _ROOT_IS_D = _PROLOG + r"<d[\s/>]"
-_ENDS_WITH_ROOT = r"(?s)</d\s*>\s*(<!--.*?-->\s*)*$"
+_ENDS_WITH_ROOT = rf"(?s)</d\s*>\s*({_MISC})*\z"
+# ``from_xml`` ignores the case of names, XML does not: names that differ from ours in case only get a prefix.
+_OTHER_CASE = r"<(/?)(NV|Nv|nV)(?=[\s/>])"
+_ATTRIBUTES = r"""(<nv(?:\s+[^\s=<>"']+\s*=\s*(?:"[^"]*"|'[^']*'))*\s+)"""
 _ROOTS_SCHEMA = "d array<string>"
 
 ATTR_TYPE = "array<struct<name:string,value:string>>"
 
 
+def _exact_names(payload: Column) -> Column:
+    renamed = F.regexp_replace(payload, _OTHER_CASE, "<$1other-$2")
+    for name in "NV":
+        renamed = F.regexp_replace(renamed, rf"{_ATTRIBUTES}{name}(?=\s*=)", f"$1other-{name}")
+    return F.when(payload.rlike(r"<(NV|Nv|nV)|\s[NV]\s*="), renamed).otherwise(payload)
+
+
 def _single_root(payload: Column) -> Column:
-    body = F.regexp_replace(payload, r"^\s*<\?xml[^>]*\?>", "")
+    body = F.regexp_replace(payload, _PROLOG, "")
     wrapped = F.from_xml(F.concat(F.lit("<r>"), body, F.lit("</r>")), _ROOTS_SCHEMA,
                          {"mode": "PERMISSIVE"})
     return F.coalesce(F.size(wrapped.getField("d")) == 1, F.lit(False))
@@ -53,7 +64,7 @@ def parse_payload(events: DataFrame, payload_col: str = "payload",
     payload = F.col(payload_col)
     has_d = F.coalesce(payload.contains("<d>"), F.lit(False))
     src = events if keep_unreadable else events.where(has_d)
-    parsed = F.when(has_d, F.from_xml(payload, _NV_SCHEMA, _XML_OPTIONS))
+    parsed = F.when(has_d, F.from_xml(_exact_names(payload), _NV_SCHEMA, _XML_OPTIONS))
     out = src.select("*", F.inline(F.array(F.struct(parsed.alias("_x")))))
     x = F.col("_x")
     several_ends = F.size(F.split(payload, "</d")) > 2

@@ -37,11 +37,11 @@ _FIELDS = """(SELECT value, regexp_extract_all(value, '(?:^|,)("(?:[^"]|"")*"|[^
               FROM airport_lines)"""
 
 
-def _field(i: int) -> str:
+def _field(i: int, as_written: bool = False) -> str:
     t = f"tok[{i + 1}]"
     text = (f"(CASE WHEN length({t}) >= 2 AND starts_with({t}, '\"') AND ends_with({t}, '\"') "
             f"THEN replace({t}[2:-2], '\"\"', '\"') ELSE {t} END)")
-    return (f"(CASE WHEN ({t} = '\\N') OR {text} = '' THEN NULL ELSE {text} END)")
+    return text if as_written else (f"(CASE WHEN ({t} = '\\N') OR {text} = '' THEN NULL ELSE {text} END)")
 
 
 AIRPORTS_VIEW = f"""(SELECT {_field(1)} AS name, {_field(2)} AS city, {_field(3)} AS country,
@@ -50,12 +50,16 @@ AIRPORTS_VIEW = f"""(SELECT {_field(1)} AS name, {_field(2)} AS city, {_field(3)
     AS airport_id
   FROM {_FIELDS} WHERE len(tok) = 12)"""
 
+# The same with missing fields as they are written.
+AIRPORTS_AS_WRITTEN = f"""(SELECT {_field(1, True)} AS name, {_field(2, True)} AS city, {_field(3, True)} AS country,
+  {_field(6, True)} AS latitude FROM {_FIELDS} WHERE len(tok) = 12)"""
+
 _LAT = ("(CASE WHEN regexp_full_match(latitude, '\\s*[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*') "
         "THEN TRY_CAST(trim(latitude) AS FLOAT) END)")
 
-AIRPORTS_IN_COUNTRY_SQL = f"SELECT name, city FROM {AIRPORTS_VIEW} WHERE country = 'United States'"
+AIRPORTS_IN_COUNTRY_SQL = f"SELECT name, city FROM {AIRPORTS_AS_WRITTEN} WHERE country = 'United States'"
 
-AIRPORTS_ABOVE_LATITUDE_SQL = (f"SELECT name, latitude FROM {AIRPORTS_VIEW} "
+AIRPORTS_ABOVE_LATITUDE_SQL = (f"SELECT name, latitude FROM {AIRPORTS_AS_WRITTEN} "
                                f"WHERE {_LAT} > CAST(40 AS FLOAT)")
 
 AIRPORT_COUNTRY_COUNTS_SQL = f"""

@@ -38,15 +38,17 @@ GROUP BY word
 """
 
 
-def normalized_words(lines: DataFrame) -> DataFrame:
-    """One ``word`` row per normalized token."""
-    return lines.select(F.explode(normal_words(F.col("value"))).alias("word"))
-
-
 def word_count_normalized(lines: DataFrame) -> DataFrame:
     """Occurrences of each word regardless of case, Unicode form,
-    surrounding punctuation and spacing."""
-    return normalized_words(lines).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    surrounding punctuation and spacing.
+
+    Tokens are counted as written first, so that Python normalizes each distinct
+    token once.  Normalizing may bring up new white space, hence the second split.
+    """
+    tokens = (lines.select(F.explode(F.split("value", r"(?U)\s+", -1)).alias("token"))
+              .groupBy("token").agg(F.count(F.lit(1)).alias("n")))
+    return (tokens.select(F.explode(normal_words(F.col("token"))).alias("word"), "n")
+            .groupBy("word").agg(F.sum("n").alias("n")))
 
 
 def word_top_k(lines: DataFrame, k: int = 20) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from tessera.operators import enrolment as ops
 from tessera.session import new_output_dir
 from tessera.sources.enrolment import SCHEMA, parse_enrol_lines, select_enrolment
-from tessera.sources.sinks import count_lines, read_csv, write_csv
+from tessera.sources.sinks import counted, read_csv, write_csv
 from tessera.sources.tables import read_table
 
 
@@ -124,7 +124,7 @@ def run_kpi_report(enrol: DataFrame, out_dir: str, parallelism: int = 4) -> Data
     The input is read once and kept (memory, spilling to disk) while the
     results are computed; independent result jobs are submitted from a few
     threads so small jobs share the cluster.  An existing result folder is an
-    error.  Returns one row per result with the number of lines written.
+    error.  Returns one row per result with the number of rows written.
     """
     spark = enrol.sparkSession
     enrol = enrol.persist(StorageLevel.MEMORY_AND_DISK)
@@ -132,8 +132,7 @@ def run_kpi_report(enrol: DataFrame, out_dir: str, parallelism: int = 4) -> Data
         def run(item):
             name, op = item
             path = f"{out_dir.rstrip('/')}/{name}"
-            write_csv(op(enrol), path)
-            return name, count_lines(spark, path)
+            return name, counted(op(enrol), lambda df: write_csv(df, path))
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
             counts = list(pool.map(run, KPI_RESULTS.items()))
     finally:

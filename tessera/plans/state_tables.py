@@ -1,10 +1,10 @@
 """Keyed tables maintained by upsert on plain Parquet folders.
 
 Without a transactional table format, an upsert writes a complete new
-version of the table into its own ``version=N`` partition; readers take the
-highest version.  Writing a new version never touches the files of older
-ones, so a failed upsert leaves the previous version intact and a retried
-one simply writes again.
+version of the table into a folder of its own and, once that is complete, adds
+the folder's name to the small table ``versions``; readers take the newest name
+there.  So an upsert that is cut short leaves the previous version in place, and
+a retried one simply writes again.
 
 ``DeviceStateTable`` keeps each set-top box's latest power state.
 ``TallyTable`` keeps the distinct enrolment rows merged so far and serves
@@ -14,8 +14,9 @@ the same input again changes nothing.
 
 from __future__ import annotations
 
-import re
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +24,6 @@ from tessera.operators.stb import latest_power_state_of
 from tessera.sources.enrolment import COLUMNS as ENROL_COLUMNS
 from tessera.sources.enrolment import SCHEMA as ENROL_SCHEMA
 
-_VERSION = re.compile(r"/version=(\d+)/")
-
 
 class DeviceStateTable:
     """Latest power state per device: ``device_id, power_state, state_ts``.
@@ -39,43 +38,40 @@ class DeviceStateTable:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _latest_version(self) -> int | None:
+    def _latest_version(self) -> tuple[int, str | None]:
+        """Number and folder of the newest complete version (-1 when there is none)."""
         try:
-            files = self.spark.read.parquet(self.path).inputFiles()
-        except Exception as exc:  # the folder does not exist yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
-        versions = [int(m.group(1)) for f in files if (m := _VERSION.search(f))]
-        return max(versions) if versions else None
-
-    def _stored(self, version: int) -> DataFrame:
-        return (self.spark.read.parquet(self.path).where(F.col("version") == version)
-                .select("device_id", "event_ts", "secondary_ts", "power_state"))
+            versions = self.spark.read.schema("version int, folder string").parquet(f"{self.path}/versions")
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return -1, None
+        newest = versions.agg(F.max(F.struct("version", "folder")).alias("v")).first()["v"]
+        return tuple(newest) if newest else (-1, None)
+
+    def _stored(self, folder: str | None) -> DataFrame:
+        if folder is None:
+            return self.spark.createDataFrame([], self.SCHEMA)
+        return self.spark.read.schema(self.SCHEMA).parquet(f"{self.path}/{folder}")
 
     def upsert(self, updates: DataFrame) -> int:
         """Merge rows with ``device_id, event_ts, secondary_ts, power_state``
         (NULL states are ignored) and write the next version; returns it."""
-        rows = (updates.where(F.col("power_state").isNotNull())
-                .select("device_id", "event_ts", "secondary_ts", "power_state"))
-        current = self._latest_version()
-        if current is not None:
-            rows = rows.unionByName(self._stored(current))
+        columns = ["device_id", "event_ts", "secondary_ts", "power_state"]
+        version, folder = self._latest_version()
+        rows = updates.where(F.col("power_state").isNotNull()).select(*columns).unionByName(self._stored(folder))
         best = F.max(F.struct("event_ts", "secondary_ts", "power_state")).alias("b")
         merged = rows.groupBy("device_id").agg(best).select(
             "device_id", "b.event_ts", "b.secondary_ts", "b.power_state")
-        nxt = 0 if current is None else current + 1
-        (merged.withColumn("version", F.lit(nxt))
-         .write.mode("append").partitionBy("version").parquet(self.path))
-        return nxt
+        version, folder = version + 1, f"data-{uuid.uuid4().hex}"
+        merged.write.parquet(f"{self.path}/{folder}")
+        (self.spark.createDataFrame([(version, folder)], "version int, folder string").coalesce(1)
+         .write.mode("append").parquet(f"{self.path}/versions"))
+        return version
 
     def read(self) -> DataFrame:
         """The current table: one row per device."""
-        version = self._latest_version()
-        if version is None:
-            return self.spark.createDataFrame([], "device_id string, power_state string, "
-                                                  "state_ts timestamp_ntz")
-        return latest_power_state_of(self._stored(version))
+        return latest_power_state_of(self._stored(self._latest_version()[1]))
 
 
 class TallyTable:

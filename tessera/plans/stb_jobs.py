@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import stb as ops
 from tessera.session import new_output_dir
-from tessera.sources.sinks import count_lines, write_lines
+from tessera.sources.sinks import counted, write_lines
 from tessera.sources.stb_log import parse_stb_lines, select_events
 from tessera.sources.tables import read_table
 
@@ -130,7 +130,7 @@ def run_kpi_report(log: DataFrame, out_dir: str, parallelism: int = 4) -> DataFr
     the needed event codes is written to ``out_dir/_features`` (which also
     cuts the lineage), and every result reads that table.  An existing
     result folder is an error.  Returns one row per result with the number
-    of lines written.
+    of rows written.
     """
     spark = log.sparkSession
     base = out_dir.rstrip("/")
@@ -141,8 +141,7 @@ def run_kpi_report(log: DataFrame, out_dir: str, parallelism: int = 4) -> DataFr
     def run(item):
         name, fig = item
         path = f"{base}/{name}"
-        write_lines(fig(feats), path, style="tuple")
-        return name, count_lines(spark, path)
+        return name, counted(fig(feats), lambda df: write_lines(df, path, style="tuple"))
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         counts = list(pool.map(run, KPI_RESULTS.items()))

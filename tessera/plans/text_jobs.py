@@ -33,12 +33,20 @@ sum_of_numbers = _lines("number_lines")(ops.sum_of_numbers)
 number_token_validation = _lines("number_lines")(ops.number_token_validation)
 
 
+def _with_lines(result: DataFrame, name: str, style: str, sep: str = ", ") -> DataFrame:
+    """Compute ``result`` once into a table, write its text lines from there, and return the table."""
+    spark = result.sparkSession
+    out = new_output_dir(spark, name)
+    result.write.parquet(f"{out}/table")
+    table = spark.read.schema(result.schema).parquet(f"{out}/table")
+    write_lines(table, f"{out}/lines", style=style, sep=sep)
+    return table
+
+
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count space-separated words and write one ``(word,n)`` line per word."""
     counts = ops.word_count(read_table(spark, data_dir, "text_lines").select("value"))
-    out = new_output_dir(spark, "word_count")
-    write_lines(counts, out, style="tuple")
-    return counts
+    return _with_lines(counts, "word_count", style="tuple")
 
 
 def product_of_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,9 +54,9 @@ def product_of_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.product_of_numbers(read_table(spark, data_dir, "factor_sets"))
 
 
-def load_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_airports(spark: SparkSession, data_dir: str, as_written: bool = False) -> DataFrame:
     """Parsed airport records (lines with a wrong field count left out)."""
-    rows, _ = parse_airport_lines(read_table(spark, data_dir, "airport_lines").select("value"))
+    rows, _ = parse_airport_lines(read_table(spark, data_dir, "airport_lines").select("value"), as_written)
     return rows
 
 
@@ -64,16 +72,14 @@ def airport_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def airports_in_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airports in the United States, written as ``name, city`` lines."""
-    result = air.airports_in_country(load_airports(spark, data_dir))
-    write_lines(result, new_output_dir(spark, "airports_in_country"), style="plain", sep=", ")
-    return result
+    result = air.airports_in_country(load_airports(spark, data_dir, as_written=True))
+    return _with_lines(result, "airports_in_country", style="plain")
 
 
 def airports_above_latitude(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airports north of latitude 40, written as ``name, latitude`` lines."""
-    result = air.airports_above_latitude(load_airports(spark, data_dir))
-    write_lines(result, new_output_dir(spark, "airports_above_latitude"), style="plain", sep=", ")
-    return result
+    result = air.airports_above_latitude(load_airports(spark, data_dir, as_written=True))
+    return _with_lines(result, "airports_above_latitude", style="plain")
 
 
 def airport_country_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,26 +14,28 @@ COLUMNS = ["airport_id", "name", "city", "country", "iata", "icao", "latitude",
 MISSING = "\\N"
 
 
-def _field(i: int):
+def _field(i: int, as_written: bool = False):
     tok = F.col("tok")[i]
+    if as_written:
+        return csv_text(tok)
     missing = (~is_quoted(tok) & (tok == MISSING)) | (csv_text(tok) == "")
     return F.when(~missing, csv_text(tok))
 
 
-def parse_airport_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def parse_airport_lines(lines: DataFrame, as_written: bool = False) -> tuple[DataFrame, DataFrame]:
     """Parse airport lines (column ``value``) into ``(airports, quarantine)``.
 
     Fields split on commas outside double quotes; quoted fields lose their
     quotes and ``""`` becomes ``"``.  Lines with other than 12 fields are
     quarantined.  ``airport_id`` is the integer in field 0 (NULL if not an
     integer); the other fields stay text, unchanged and untrimmed, with an
-    unquoted ``\\N`` or an empty field read as NULL.
+    unquoted ``\\N`` or an empty field read as NULL, or kept when ``as_written`` is set.
     """
     tok = lines.select(F.col("value"), csv_tokens(F.col("value")).alias("tok"))
     ok = F.size("tok") == len(COLUMNS)
     rows = tok.where(ok).select(
         [int_or_null(_field(0)).alias("airport_id")]
-        + [_field(i).alias(name) for i, name in enumerate(COLUMNS) if i > 0])
+        + [_field(i, as_written).alias(name) for i, name in enumerate(COLUMNS) if i > 0])
     quarantine = tok.where(~ok).select("value")
     return rows, quarantine
 

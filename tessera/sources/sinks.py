@@ -6,7 +6,9 @@ cannot silently replace an earlier result.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,10 +30,12 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark, path: str, schema: T.StructType) -> DataFrame:
-    """Read a folder written by ``write_csv`` back under its schema."""
+    """Read a folder written by ``write_csv`` back under its schema, line breaks inside fields included."""
     return (spark.read.schema(schema)
             .option("header", False)
             .option("escape", '"')
+            .option("multiLine", True)
+            .option("lineSep", "\n")
             .option("nullValue", "\u0000")
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
@@ -71,6 +75,8 @@ def write_lines(df: DataFrame, path: str, style: str = "plain", sep: str = ", ")
     format_lines(df, style, sep).write.mode("errorifexists").text(path)
 
 
-def count_lines(spark, path: str) -> int:
-    """Number of lines in a written text or CSV folder."""
-    return spark.read.text(path).count()
+def counted(df: DataFrame, write: Callable[[DataFrame], None]) -> int:
+    """Run ``write`` on ``df`` and return how many rows it wrote, counted while writing."""
+    seen = Observation()
+    write(df.observe(seen, F.count(F.lit(1)).alias("n")))
+    return seen.get.get("n", 0)

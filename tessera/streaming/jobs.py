@@ -118,7 +118,8 @@ def dedup_stream(events: DataFrame, out_dir: str, checkpoint: str, order_by: lis
         seen = read_batches(spark, f"{out_dir}/keys", "device_id string, event_code int, "
                             "event_ts timestamp_ntz, payload string")
         seen = seen.where(F.col("batch_id") < batch_id).select(*DEDUP_KEY)
-        fresh = batch_first.join(seen, on=DEDUP_KEY, how="left_anti")
+        same = [batch_first[c].eqNullSafe(seen[c]) for c in DEDUP_KEY]  # a missing value equals a missing value
+        fresh = batch_first.join(seen, on=same, how="left_anti")
         fresh = fresh.persist()
         write_batch(fresh.select(*DEDUP_KEY), f"{out_dir}/keys", batch_id)
         write_batch(fresh.select(*STB_COLUMNS), f"{out_dir}/events", batch_id)
