@@ -97,6 +97,26 @@ def test_near_duplicates_match_all_pairs(spark):
     assert [(got[i]["component_id"], got[i]["n_shingles"]) for i in range(len(texts))] == list(zip(names, sizes))
 
 
+def test_texts_that_share_a_passage_match_all_pairs(spark):
+    passage, rng = " ".join(f"common{i}" for i in range(90)), random.Random(4)
+    texts = [f"{passage} " + " ".join(f"own{rng.randrange(10**6)}" for _ in range(rng.choice([12, 14, 18, 22]))) for _ in range(90)]
+    texts += [t + " end" for t in texts[:5]]
+    got = rows(minmax_dedup.near_duplicates(documents(spark, texts)))
+    assert [got[i]["component_id"] for i in range(len(texts))] == brute_components(texts)[0]
+
+
+def test_blocks_find_every_similar_pair(spark):
+    base = [f"w{i}" for i in range(60)]
+    texts = [" ".join(base[:60 - i] + [f"x{i}y{k}" for k in range(i)]) for i in range(0, 20, 2)] + ["none of these words"]
+    docs = documents(spark, texts)
+    side = docs.select(F.lit("t").alias("topic"), "doc_id")
+    sets = [{tuple(t.split()[k:k + 5]) for k in range(max(1, len(t.split()) - 4))} for t in texts]
+    near = {(a, b) for b in range(len(texts)) for a in range(b) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])}
+    for chunk in (3, 500):
+        found = minmax_dedup.similar_in_blocks(side, side, docs, 75, chunk).collect()
+        assert len(found) == len(near) > 5 and {tuple(r) for r in found} == near
+
+
 def test_repeated_words_and_host_verdicts(spark):
     texts = [*prose(20, 2), "a b c d e f g h i " * 5, "x " * 12, *ODD]
     got = rows(host_rules.judged(documents(spark, texts)))
