@@ -5,13 +5,16 @@ told apart by their path.  Tokens that occur equally often on exactly the same
 pages form an equivalence class; classes that are large and frequent are valid
 and, nested by path, make up the template.  What stands between template tokens
 are slots.  A slot of the template whose text is the same on all pages is
-boilerplate, such as a notice; slots that menus, forms, comments and the like
-mark by their tags and names are left out too.  The remaining slots are the
-page's text; where a page marks its article, only slots inside it count.
+boilerplate, such as a notice.  So is a passage that recurs in running text: its
+words are a class of their own.  Both are left out wherever they stand, inside
+the article too.  Tags and names are a further check: slots of menus, forms,
+comments and the like are left out, and where a page marks its article, only
+slots inside it count.
 
 An occurrence vector over all pages of a host is kept as one number, the sum of
 a hash of each page times the count there.  Such sums are formed before the
-shuffle, so a host with a third of all pages needs no task of its own.
+shuffle, so a host with a third of all pages needs no task of its own.  Pages with
+the same text count once, so an article does not become template by being copied.
 
 Defined results: missing or empty pages have the text ``""``; a missing or odd
 address counts as its own host; hosts of fewer than three different pages have
@@ -39,6 +42,8 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)"""
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo big cite code data dfn em font i kbd label mark q s samp small span strike strong sub "
                     "sup time tt u var img wbr".split())
+#: Shorter passages recur in running text by chance, as headings do.
+_PASSAGE_WORDS = 3
 _ARTICLE = frozenset(("article", "main"))
 _LEFT_OUT = frozenset("head nav header footer aside form button select dialog iframe object menu".split())
 #: Words in class, id and role names that mark what is not the article.
@@ -48,6 +53,10 @@ _BOILERPLATE = frozenset(
     "sharing social related comment comments reply replies respond disqus widget toolbar pagination pager login signup search".split())
 
 
+def _digest(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text) >> 1
+
+
 class Page:
     """A page's slots in order: the path of structural tags, blocks of text, and how much of it is links."""
 
@@ -118,11 +127,20 @@ class Page:
             found.setdefault(path, []).append(text)
         return {path: "\n".join(texts) for path, texts in found.items()}
 
-    def text(self, constant: frozenset[str] = frozenset()) -> str:
-        """Blocks of the remaining slots, in page order."""
+    def tokens(self) -> list[tuple[int, int, int, int]]:
+        """``key, n, text, words`` of each structural path and of each passage: its count, its slot's text, its size."""
+        texts = self.slots()
+        passages = Counter((path, text) for path, _, _, text, _ in self.blocks)
+        return [(_digest(path), n, _digest(texts.get(path, "")), 1) for path, n in self.tags.items()] + [
+            (_digest(f"{path} {text}"), n, 0, words) for (path, text), n in passages.items()
+            if (words := text.count(" ") + 1) >= _PASSAGE_WORDS]
+
+    def text(self, constant: frozenset[int] = frozenset()) -> str:
+        """Blocks of the remaining slots, in page order, without the paths and passages whose keys are ``constant``."""
         kept = [b for b in self.blocks if not b[1]]
-        article = [b[3] for b in kept if b[2]]
-        return "\n\n".join(article or [text for path, _, _, text, links in kept if path not in constant and 2 * links < len(text)])
+        marked = any(b[2] for b in kept)
+        return "\n\n".join(text for path, _, article, text, links in kept if (article if marked else 2 * links < len(text))
+                           and not (constant and (_digest(path) in constant or _digest(f"{path} {text}") in constant)))
 
 
 def with_host(pages: DataFrame) -> DataFrame:
@@ -131,40 +149,43 @@ def with_host(pages: DataFrame) -> DataFrame:
 
 
 def template_tokens(pages: DataFrame) -> DataFrame:
-    """``host, page, path, n, text``: each structural path of each page, its count and a hash of its slot's text."""
+    """``host, page, key, n, text, words``: the tokens of each page, once for all pages of a host with the same text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
+            hosts, digests, tokens, ends = [], [], [], [0]
             for host, source in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 if source:
-                    page, digest = Page(source), xxhash.xxh3_64_intdigest(source) >> 2
-                    texts = page.slots()
-                    rows += [(host, digest, path, n, xxhash.xxh3_64_intdigest(texts.get(path, "")) >> 2) for path, n in page.tags.items()]
+                    page = Page(source)
+                    hosts.append(host)
+                    digests.append(_digest(page.text()))
+                    tokens += page.tokens()
+                    ends.append(len(tokens))
+            fields = [pa.array(c, pa.int64()) for c in (zip(*tokens) if tokens else [[]] * 4)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 5,
-                                                (pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64()))],
-                names=["host", "page", "path", "n", "text"])
+                [pa.array(hosts, pa.string()), pa.array(digests, pa.int64()),
+                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(fields, ["key", "n", "text", "words"]))],
+                names=["host", "page", "tokens"])
 
-    return pages.select("host", "html").mapInArrow(run, "host string, page long, path string, n long, text long")
+    found = pages.select("host", "html").mapInArrow(
+        run, "host string, page long, tokens array<struct<key: long, n: long, text: long, words: long>>")
+    return found.groupBy("host", "page").agg(F.min("tokens").alias("tokens")).select("host", "page", F.inline("tokens"))
 
 
 def constant_slots(pages: DataFrame, least_pages: int = 3) -> DataFrame:
-    """``host, constant``: paths of each host's template whose text never changes.
+    """``host, constant``: keys of the paths of each host's template whose text never changes, and of its passages.
 
     A class is valid when it has two tokens or more, on at least half of the
-    host's pages.  Hosts whose pages are all copies of each other deduce nothing.
+    host's pages.
     """
     tokens = template_tokens(pages)
     part = F.pmod(F.xxhash64("page"), F.lit(1 << 31))  # small enough for exact sums over billions of pages
-    by_path = tokens.groupBy("host", "path").agg(
+    by_key = tokens.groupBy("host", "key").agg(
         F.sum((part * F.col("n")).cast("decimal(38,0)")).alias("vector"), F.count("*").alias("on_pages"), F.sum("n").alias("total"),
-        F.min("page").alias("first_page"), F.max("page").alias("last_page"), F.min("text").alias("low"), F.max("text").alias("high"))
-    classes = by_path.groupBy("host", "vector", "on_pages", "total").agg(
-        F.count("*").alias("tokens"), F.collect_set(F.when(F.col("low") == F.col("high"), F.col("path"))).alias("constant"),
-        F.max(F.col("first_page") != F.col("last_page")).alias("differ"))
+        F.max("words").alias("words"), F.min("text").alias("low"), F.max("text").alias("high")).where(F.col("on_pages") >= least_pages)
+    classes = by_key.groupBy("host", "vector", "on_pages", "total").agg(
+        F.sum("words").alias("tokens"), F.collect_set(F.when(F.col("low") == F.col("high"), F.col("key"))).alias("constant"))
     most = classes.groupBy("host").agg(F.max("on_pages").alias("pages"))
-    return (classes.join(most, "host").where((F.col("tokens") > 1) & (2 * F.col("on_pages") >= F.col("pages"))
-                                             & (F.col("on_pages") >= least_pages) & F.col("differ"))
+    return (classes.join(most, "host").where((F.col("tokens") > 1) & (2 * F.col("on_pages") >= F.col("pages")))
             .groupBy("host").agg(F.flatten(F.collect_list("constant")).alias("constant")))
 
 

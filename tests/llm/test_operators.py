@@ -202,6 +202,16 @@ def test_page_text(spark):
     assert got[4]["text"] == "Only here 1" and got[8]["text"] == ""
 
 
+def test_page_text_without_what_recurs_in_articles(spark):
+    page = ("<body><p>Menu {1}</p><article><h1>Head {0}</h1><p>Own text {0}</p><p>Get our letter every week</p><div>Join us</div>"
+            "</article></body>")
+    pages = [(i, "http://a.example/x", page.format(i, i)) for i in range(4)]
+    pages += [(4 + i, "http://copies.example", page.format("x", i)) for i in range(4)]  # one article under four menus
+    got = rows(html_template.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")), "page_id")
+    assert [got[i]["text"] for i in range(4)] == [f"Head {i}\n\nOwn text {i}" for i in range(4)]
+    assert all(got[i]["text"] == "Head x\n\nOwn text x\n\nGet our letter every week\n\nJoin us" for i in range(4, 8))
+
+
 def test_language_model_beats_its_base(spark):
     texts = []
     for i in range(400):  # two made-up languages with equal word frequencies
