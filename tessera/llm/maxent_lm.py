@@ -9,11 +9,11 @@ over the whole training corpus, smoothed as the unigram baseline is.
 Steps, all distributed:
 
 1. Count every word of the training texts; the table stays on disk.
-2. Group frequent words into classes by the words around them.  Other words
-   take the class most common for their ending.
+2. Group frequent words into classes by the words around them in all training
+   texts.  Other words take the class most common for their ending.
 3. Train: in each round, tasks start from the same weights, take gradient steps
    over their share of the round's documents, and the changes are averaged.
-   Every training document is read in exactly one round.
+   Every training document is read in exactly one round, at all its positions.
 4. Score all texts in numpy batches.  Counts of frequent words, at most
    ``head_words``, travel with the tasks; all rarer words are joined to the count
    table, so every count is exact whatever the vocabulary's size.
@@ -138,7 +138,7 @@ def word_classes(texts: DataFrame, words: list[bytes], rounds: int = 12) -> Clas
     def neighbours(batches: Iterator[list[bytes | None]]) -> np.ndarray:
         total = np.zeros(n * 2 * CONTEXTS)
         for texts in batches:
-            for lo, hi in chunks_by_size(texts, 1 << 20):
+            for lo, hi in chunks_by_size(texts, 1 << 22):
                 ids = np.array([index.get(w, 0) for t in texts[lo:hi] for w in [*lower_words(t), b""]], dtype=np.int64)
                 for a, b, side in ((ids[1:], ids[:-1], 0), (ids[:-1], ids[1:], 1)):
                     near = (b > 0) & (b <= CONTEXTS) & (a > 0)
@@ -237,8 +237,9 @@ def train_round(texts: DataFrame, weights: np.ndarray, bias: np.ndarray, codes:
                     wrong = np.exp(class_scores(own, bias, rows))
                     wrong[np.arange(len(at)), target] -= 1
                     used += len(at)
+                    by_class = np.ascontiguousarray(wrong.T, dtype=np.float64)  # as bincount reads it, without copies
                     for k in range(TEMPLATES):
-                        grad = np.stack([np.bincount(rows[k], wrong[:, c], ROWS) for c in range(CLASSES)], axis=1).astype(np.float32)
+                        grad = np.stack([np.bincount(rows[k], w, ROWS) for w in by_class], axis=1).astype(np.float32)
                         past[k] += grad * grad
                         own[k] -= rate * grad / np.sqrt(past[k])
         return np.concatenate([((own - weights) * used).ravel(), [used]])
@@ -248,7 +249,7 @@ def train_round(texts: DataFrame, weights: np.ndarray, bias: np.ndarray, codes:
 
 
 def scores(docs: DataFrame, held_out: Column, head_words: int = 200_000, cluster_words: int = 12_000, rounds: int = 3,
-           share: float = 0.25) -> DataFrame:
+           share: float = 1.0) -> DataFrame:
     """``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score`` of every row of ``docs (doc_id, text)``.
 
     The model learns from rows that are not ``held_out``.  Scores are log10
@@ -263,7 +264,7 @@ def scores(docs: DataFrame, held_out: Column, head_words: int = 200_000, cluster
     frequent = frequent_words(counts, head_words)
 
     shard = F.pmod(F.xxhash64("doc_id"), F.lit(rounds))
-    classes = word_classes(training.where(shard == 0).select("text"), [w for w, _ in frequent[:cluster_words]])
+    classes = word_classes(training.select("text"), [w for w, _ in frequent[:cluster_words]])
     head = {w: i + 1 for i, (w, _) in enumerate(frequent)}
 
     @F.pandas_udf("int")

@@ -227,6 +227,26 @@ def test_language_model_beats_its_base(spark):
     assert got[got.doc_id == 401].n_tokens.item() == 1
 
 
+def test_language_model_learns_from_every_position(spark, monkeypatch):
+    clustered, trained = [], []
+    cluster, steps = maxent_lm.word_classes, maxent_lm.train_round
+
+    def word_classes(texts, *rest):
+        clustered.extend(r["text"] for r in texts.collect())
+        return cluster(texts, *rest)
+
+    def train_round(texts, weights, bias, codes, rate, share, seed):
+        trained.extend((r["text"], share) for r in texts.collect())
+        return steps(texts, weights, bias, codes, rate, share, seed)
+
+    monkeypatch.setattr(maxent_lm, "word_classes", word_classes)
+    monkeypatch.setattr(maxent_lm, "train_round", train_round)
+    texts = prose(30, 6)
+    maxent_lm.scores(documents(spark, texts), F.col("doc_id") >= 25)
+    learnt = sorted(t.encode() for t in texts[:25])
+    assert sorted(map(bytes, clustered)) == learnt and sorted((bytes(t), s) for t, s in trained) == [(t, 1) for t in learnt]
+
+
 def labels_of(spark, values, name):
     return spark.createDataFrame([(i, v) for i, v in enumerate(values)] + [(None, 1), (10 ** 9, 0)], f"doc_id long, {name} int")
 
