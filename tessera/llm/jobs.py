@@ -93,7 +93,7 @@ def host_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Secrets in each document, and how many of them look live."""
+    """Secrets in each document, how many of them look live and how many are widely copied."""
     found = secret_scan.secrets(table(spark, data_dir, "documents"))
     names = [k.name for k in secret_scan.BASE_KINDS]
     base = F.filter("hits", lambda h: h["rank"] < len(names))
@@ -101,7 +101,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [(F.size("hits") - F.size(F.array_remove(kinds, n))).cast("long").alias(f"n_{n}") for n in names]
     return found.select("doc_id", *counts, F.sha2(span_list(base).cast("binary"), 256).alias("base_sha256"),
                         span_list(F.col("hits")).alias("spans"),
-                        F.size(F.filter("hits", lambda h: h["live"])).cast("long").alias("n_live"))
+                        F.size(F.filter("hits", lambda h: h["live"])).cast("long").alias("n_live"),
+                        F.size(F.filter("hits", lambda h: ~h["live"])).cast("long").alias("n_copied"))
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:

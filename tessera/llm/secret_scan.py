@@ -4,8 +4,8 @@ Patterns find candidates: values assigned to words like ``password``, access
 keys and long hexadecimal strings.  Two more forms, tokens with a vendor prefix
 and private-key headers, extend them.  Each candidate value is hashed, and the
 number of distinct repositories and owners that hold it is counted over the
-whole corpus.  A value that several owners share is a copied example; one that
-stays with a single owner looks live.
+whole corpus.  A value that several owners share, or that one owner has in many
+repositories, is a copied example; one that stays in few places looks live.
 
 Only DataFrame functions are used.  Counts are formed in two steps, value and
 owner first, so a value copied into a third of all documents is no hot key.
@@ -83,10 +83,12 @@ def candidates(docs: DataFrame, owner: str = "source", repository: str = "doc_id
                        F.col(repository).cast("string").alias("repository"), F.array_sort(F.concat(base, more)).alias("hits"))
 
 
-def secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id", shared_owners: int = 2) -> DataFrame:
+def secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id", shared_owners: int = 2,
+            shared_repositories: int = 10) -> DataFrame:
     """``doc_id, hits`` of every row; each hit tells its place, kind, ``n_owners``, ``n_repositories`` and ``live``.
 
-    A value is live-looking while fewer than ``shared_owners`` owners hold it.
+    A value is live-looking while fewer than ``shared_owners`` owners and fewer
+    than ``shared_repositories`` repositories hold it.
     """
     found = saved(candidates(docs, owner, repository), "candidates")
     each = found.where(F.size("hits") > 0).select(
@@ -96,6 +98,6 @@ def secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id",
     held = by_owner.groupBy("value").agg(F.count("*").alias("n_owners"), F.sum("n").alias("n_repositories"))
     told = each.join(held, "value").groupBy("row").agg(F.array_sort(F.collect_list(F.struct(
         "hit.start", "hit.rank", "hit.end", "hit.kind", "n_owners", "n_repositories",
-        (F.col("n_owners") < shared_owners).alias("live")))).alias("told"))
+        ((F.col("n_owners") < shared_owners) & (F.col("n_repositories") < shared_repositories)).alias("live")))).alias("told"))
     none = F.array().cast(told.schema["told"].dataType)
     return found.join(told, "row", "left").select("doc_id", F.coalesce("told", none).alias("hits"))

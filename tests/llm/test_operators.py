@@ -175,6 +175,14 @@ def test_secrets_found_and_told_apart(spark):
     assert all(spans[i] == [] for i in range(3, len(texts)))
 
 
+def test_secret_in_many_places_of_one_owner_is_copied(spark, tmp_path):
+    # Made-up credentials for the test.
+    texts = ["password=abcdefgh12345678zz"] * 12 + ["password=zyxwvuts87654321aa"] * 2
+    documents(spark, texts).withColumn("source", F.lit("one")).write.parquet(f"{tmp_path}/documents.parquet")
+    got = rows(jobs.secret_spans(spark, str(tmp_path)))
+    assert [(got[i]["n_live"], got[i]["n_copied"]) for i in range(14)] == [(0, 1)] * 12 + [(1, 0)] * 2
+
+
 @pytest.mark.parametrize("text, kinds", [
     ("mail a.b@c.example.com. or x@y", ["email"]), ("1.2.3.4.5.6.7.8 and 300.1.1.1", ["ip", "ip"]),
     ("4111 1111 1111 1111 and 4111111111111112", ["card"]), ("+1 (415) 555-0134 or +12", ["phone"]), ("", []), ("@" * 50_000, []),
