@@ -13,8 +13,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import (decontaminate, host_rules, html_template, maxent_lm, minmax_dedup, packing, pairwise_quality,
-                         pii_crf, secret_scan, storage, toxicity_cnn)
+from tessera.llm import (alignment, decontaminate, host_rules, html_template, license_scan, maxent_lm, minmax_dedup, packing,
+                         pairwise_quality, pii_crf, secret_scan, spelling, storage, toxicity_cnn)
 from tessera.llm.text import id_remainder
 
 
@@ -63,9 +63,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", "held_out", "score", decision(F.col("score")).alias("predicted"))
 
 
-def tokenizer_path(folder: str | None = None) -> str:
-    """The word-piece vocabulary in ``folder``, or in the folder that TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_path(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
+    """A vocabulary file, by default the word pieces, in ``folder`` or in the folder that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def packed_pieces(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
@@ -127,3 +127,29 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probability of each document; a tenth of the ids is never learnt from."""
     return maxent_lm.scores(table(spark, data_dir, "documents"), id_remainder("doc_id", 10) == 0)
+
+
+def word_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of the documents with the form that each is a misspelling or variant of."""
+    return spelling.spelling_variants(table(spark, data_dir, "documents"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece vocabulary overlap in each document."""
+    found = alignment.aligned_tokens(table(spark, data_dir, "documents"), tokenizer_path(name="byte_bpe_50k.json"),
+                                     tokenizer_path(name="piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    digests = storage.saved(found.withColumn("groups_sha256", digest).drop("groups"), "alignments")
+    return alignment.with_link_counts(digests).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that each document names, and how sure that is."""
+    found = license_scan.licenses(table(spark, data_dir, "documents"))
+    places = F.filter("found", lambda d: d["base"])
+    labels = lambda d: F.array_join(F.array_sort(F.array_distinct(F.transform(d, lambda x: x["label"]))), ",")
+    return found.select("doc_id", "n_words", F.size(places).cast("long").alias("n_base"),
+                        F.array_min(F.transform(places, lambda d: d["start"])).cast("long").alias("first_word"),
+                        F.array_max(F.transform(places, lambda d: d["start"])).cast("long").alias("last_word"),
+                        labels(places).alias("base_labels"), labels(F.col("found")).alias("labels"), "score")
