@@ -21,7 +21,8 @@ import re
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -56,25 +57,25 @@ class ByteTokens(dict):
         for token, i in vocabulary.items():
             self.tokens[i] = bytes(map(byte_of.__getitem__, token))
 
-    def encode(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+    def encode(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def __missing__(self, chunk: str) -> list[int]:
-        ids = self.encode(" " + chunk)
+    def __missing__(self, chunk: str) -> bytes:
+        if chunk.isascii() and chunk.isalpha():  # a space and letters are never split before merging
+            ids = array("I", [t.id for t in self.tokenizer.model.tokenize("\u0120" + chunk)]).tobytes()
+        else:
+            ids = self.encode(" " + chunk)
         if len(chunk) < 100:
             self[chunk] = ids
         return ids
 
-    def of(self, texts: list[str]) -> list[list[int]]:
+    def of(self, texts: list[str]) -> list[bytes]:
         if len(self) > self.limit:
             self.clear()
         found = []
         for text in texts:
             first, *chunks = self._CUT.split(" " + text)
-            ids = self.encode(first)
-            for chunk in map(self.__getitem__, chunks):
-                ids += chunk
-            found.append(ids)
+            found.append((self.encode(first) if first else b"") + b"".join(map(self.__getitem__, chunks)))
         return found
 
 
@@ -88,8 +89,8 @@ class PieceTokens:
         self.tokens = [bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else p.replace("\u2581", " ").encode()
                        for i, p in enumerate(pieces)]
 
-    def of(self, texts: list[str]) -> list[list[int]]:
-        return self.model.encode(texts, num_threads=1)
+    def of(self, texts: list[str]) -> list[bytes]:
+        return [array("I", ids).tobytes() for ids in self.model.encode(texts, num_threads=1)]
 
 
 class Windows(dict):
@@ -99,9 +100,9 @@ class Windows(dict):
     the linked ids ``left`` and ``right`` from ``start[i]`` to ``start[i + 1]``.
     """
 
-    def __init__(self, left_tokens: list[bytes], right_tokens: list[bytes], limit: int = 200_000, link_limit: int = 2_000_000):
+    def __init__(self, left: Side, right: Side, limit: int = 300_000, link_limit: int = 2_000_000):
         super().__init__()
-        self.left_tokens, self.right_tokens = left_tokens, right_tokens
+        self.left_size, self.right_size = left.lengths.tolist(), right.lengths.tolist()
         self.limit, self.link_limit = limit, link_limit
         self.forget()
 
@@ -116,22 +117,26 @@ class Windows(dict):
             self.forget()
 
     def __missing__(self, key: tuple[bytes, bytes]) -> int:
-        a, b = (np.frombuffer(ids, dtype="<u4").tolist() for ids in key)
-        i = j = first_i = first_j = 0
-        end_a, end_b = len(self.left_tokens[a[0]]), len(self.right_tokens[b[0]])
-        groups = []
+        a, b = (memoryview(ids).cast("I").tolist() for ids in key)
+        ends_a = list(accumulate(map(self.left_size.__getitem__, a)))
+        ends_b = list(accumulate(map(self.right_size.__getitem__, b)))
+        i = j = 0
+        groups, of_a, of_b = [], str(a[0]), str(b[0])
         while True:
             self.left.append(a[i])
             self.right.append(b[j])
-            step_a, step_b = end_a <= end_b, end_b <= end_a
-            i, j = i + step_a, j + step_b
-            if step_a and step_b:
-                groups.append(",".join(map(str, a[first_i:i])) + "|" + ",".join(map(str, b[first_j:j])))
-                first_i, first_j = i, j
+            if ends_a[i] < ends_b[j]:
+                i += 1
+                of_a += f",{a[i]}"
+            elif ends_a[i] > ends_b[j]:
+                j += 1
+                of_b += f",{b[j]}"
+            else:
+                groups.append(f"{of_a}|{of_b}")
+                i, j = i + 1, j + 1
                 if i == len(a):
                     break
-            end_a += len(self.left_tokens[a[i]]) if step_a else 0
-            end_b += len(self.right_tokens[b[j]]) if step_b else 0
+                of_a, of_b = str(a[i]), str(b[j])
         self.start.append(len(self.left))
         self.n_groups.append(len(groups))
         self.groups.append(";".join(groups))
@@ -147,8 +152,8 @@ class Side:
         self.lengths = np.array([len(t) for t in self.tokens])
         self.spaced = np.array([t[:1] == b" " for t in self.tokens])
 
-    def keeps(self, ids: list[int], text: bytes) -> bool:
-        return b"".join(map(self.tokens.__getitem__, ids)) == b" " + text
+    def keeps(self, ids: bytes, text: bytes) -> bool:
+        return b"".join(map(self.tokens.__getitem__, memoryview(ids).cast("I"))) == b" " + text
 
 
 @dataclass
@@ -160,9 +165,9 @@ class Tokenised:
     starts: np.ndarray
 
     @classmethod
-    def of(cls, found: list[list[int]], side: Side) -> Tokenised:
-        sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
-        ids = np.fromiter(chain.from_iterable(found), dtype="<u4", count=int(sizes.sum()))
+    def of(cls, found: list[bytes], side: Side) -> Tokenised:
+        sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found)) // 4
+        ids = np.frombuffer(b"".join(found), dtype=np.uint32)
         ends = np.cumsum(side.lengths[ids])
         return cls(sizes, ids, ends - side.lengths[ids])
 
@@ -216,6 +221,13 @@ def aligned(texts: list[bytes | None], a: Side, b: Side, windows: Windows) -> di
             "links": pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), links)}
 
 
+@lru_cache(maxsize=1)
+def prepared(byte_tokenizer_file: str, piece_model_file: str) -> tuple[Side, Side, Windows]:
+    """Both tokenizers and what was aligned so far, kept for the next task of the same Python process."""
+    a, b = Side(ByteTokens(byte_tokenizer_file)), Side(PieceTokens(piece_model_file))
+    return a, b, Windows(a, b)
+
+
 def aligned_tokens(docs: DataFrame, byte_tokenizer_file: str, piece_model_file: str) -> DataFrame:
     """``row, doc_id, n_a, n_b, n_groups, n_links, groups, links`` of every row of ``docs (doc_id, text)``.
 
@@ -226,8 +238,7 @@ def aligned_tokens(docs: DataFrame, byte_tokenizer_file: str, piece_model_file:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
-        a, b = Side(ByteTokens(byte_tokenizer_file)), Side(PieceTokens(piece_model_file))
-        windows = Windows(a.tokens, b.tokens)
+        a, b, windows = prepared(byte_tokenizer_file, piece_model_file)
         for batch in batches:
             texts = batch.column(1).to_pylist()
             for lo, hi in chunks_by_size(texts, 1 << 19):

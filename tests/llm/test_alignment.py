@@ -74,10 +74,10 @@ def test_repeated_rows_and_missing_ids_count_each(spark, files):
 def test_forgotten_windows_are_aligned_again(files):
     a, b = alignment.Side(alignment.ByteTokens(files[0])), alignment.Side(alignment.PieceTokens(files[1]))
     texts = [t.encode() for t in TEXTS if t]
-    forgetful = alignment.Windows(a.tokens, b.tokens, limit=0)
+    forgetful = alignment.Windows(a, b, limit=0)
     for text in texts:
         again = alignment.aligned([text], a, b, forgetful)
-        assert again == alignment.aligned([text], a, b, alignment.Windows(a.tokens, b.tokens))
+        assert again == alignment.aligned([text], a, b, alignment.Windows(a, b))
 
 
 def test_no_documents_give_no_rows(spark, files):
