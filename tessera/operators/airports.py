@@ -45,7 +45,7 @@ def _field(i: int, as_written: bool = False) -> str:
 
 
 AIRPORTS_VIEW = f"""(SELECT {_field(1)} AS name, {_field(2)} AS city, {_field(3)} AS country,
-  {_field(6)} AS latitude,
+  {_field(6)} AS latitude, {_field(7)} AS longitude,
   CASE WHEN regexp_full_match(trim({_field(0)}), '[+-]?[0-9]+') THEN TRY_CAST(trim({_field(0)}) AS BIGINT) END
     AS airport_id
   FROM {_FIELDS} WHERE len(tok) = 12)"""

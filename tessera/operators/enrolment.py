@@ -480,6 +480,51 @@ FROM (SELECT state, agency, CAST(sum(n_generated) AS BIGINT) AS total_generated
 """
 
 
+def registrar_agency_matrix(enrol: DataFrame) -> DataFrame:
+    """Identities issued per registrar and agency, and each agency's percentage of its registrar's total."""
+    pairs = enrol.groupBy("registrar", "agency").agg(_sum("n_generated").alias("total_generated"))
+    whole = F.sum("total_generated").over(Window.partitionBy("registrar"))  # one row per agency
+    return pairs.withColumn("share_pct", pct(F.col("total_generated"), whole))
+
+
+REGISTRAR_AGENCY_MATRIX_SQL = """
+SELECT registrar, agency, CAST(sum(n_generated) AS BIGINT) AS total_generated,
+       100.0 * sum(n_generated) / nullif(sum(sum(n_generated)) OVER (PARTITION BY registrar), 0) AS share_pct
+FROM enrolments GROUP BY registrar, agency
+"""
+
+
+def agency_rejection_ratio(enrol: DataFrame) -> DataFrame:
+    """Per agency: rejections, and how many to expect from the state, gender and age of its applicants.
+
+    Each stratum (state, gender, age band) has the rejection rate of all agencies
+    together.  Rows without either measure are left out.
+    """
+    stratum = ["state", "gender", "age_band"]
+    cells = (with_age_band(enrol.where("n_generated is not null and n_rejected is not null"))
+             .groupBy(*stratum, "agency").agg((_sum("n_generated") + _sum("n_rejected")).alias("applications"), _sum("n_rejected").alias("rejected")))
+    whole = Window.partitionBy(*stratum)  # one row per agency
+    rate = F.coalesce(F.try_divide(F.sum("rejected").over(whole), F.sum("applications").over(whole)), F.lit(0.0))
+    return (cells.withColumn("expected", rate * F.col("applications")).groupBy("agency")
+            .agg(F.sum("applications").alias("n_applications"), F.sum("rejected").alias("n_rejected"),
+                 F.sum("expected").alias("expected_rejected"))
+            .withColumn("rejection_ratio", F.try_divide(F.col("n_rejected"), F.col("expected_rejected"))))
+
+
+AGENCY_REJECTION_RATIO_SQL = f"""
+WITH read AS (
+  SELECT agency, state, gender, {_BAND_SQL} AS age_band, CAST(n_generated AS BIGINT) + n_rejected AS applications, n_rejected
+  FROM enrolments WHERE n_generated IS NOT NULL AND n_rejected IS NOT NULL),
+rates AS (
+  SELECT state, gender, age_band, coalesce(sum(n_rejected) / nullif(sum(applications), 0), 0) AS rate FROM read GROUP BY ALL)
+SELECT agency, CAST(sum(applications) AS BIGINT) AS n_applications, CAST(sum(n_rejected) AS BIGINT) AS n_rejected,
+       sum(rate * applications) AS expected_rejected, sum(n_rejected) / nullif(sum(rate * applications), 0) AS rejection_ratio
+FROM read JOIN rates ON read.state IS NOT DISTINCT FROM rates.state AND read.gender IS NOT DISTINCT FROM rates.gender
+  AND read.age_band IS NOT DISTINCT FROM rates.age_band
+GROUP BY agency
+"""
+
+
 def duplicate_rows(enrol: DataFrame) -> DataFrame:
     """Rows occurring more than once (all 13 columns equal, NULL equal to
     NULL) with their number of copies."""

@@ -326,6 +326,17 @@ def device_summary(log: DataFrame) -> DataFrame:
                  F.count_distinct("event_code").alias("n_codes")))
 
 
+def device_retention(log: DataFrame) -> DataFrame:
+    """Per day on which boxes were first seen, and per day since then: how many of them were active."""
+    days = log.groupBy("device_id", F.to_date("event_ts").alias("active_date")).agg(F.lit(1).alias("one"))
+    first = F.min("active_date").over(Window.partitionBy("device_id"))  # at most one row per box and day
+    active = (days.withColumn("cohort_date", first)
+              .groupBy("cohort_date", F.date_diff("active_date", "cohort_date").alias("day_number"))
+              .agg(F.count("*").alias("n_devices")))
+    whole = F.max(F.when(F.col("day_number") == 0, F.col("n_devices"))).over(Window.partitionBy("cohort_date"))
+    return active.withColumn("retention_pct", pct(F.col("n_devices"), whole))
+
+
 def server_hourly_load(log: DataFrame) -> DataFrame:
     """Records and distinct devices per collecting server and receive hour."""
     return (log.groupBy("server_id", "secondary_ts")

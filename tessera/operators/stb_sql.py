@@ -243,3 +243,11 @@ WHERE len(f) = 7 AND f[1] || f[2] || f[3] || f[4] || f[5] || f[6] || f[7] IS NOT
   AND regexp_full_match(f[4], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?')
   AND TRY_CAST(f[4] AS TIMESTAMP) IS NOT NULL
 """
+
+DEVICE_RETENTION_SQL = """
+WITH days AS (SELECT DISTINCT device_id, CAST(event_ts AS DATE) AS active_date FROM stb_events),
+cohorts AS (SELECT device_id, min(active_date) AS cohort_date FROM days GROUP BY device_id)
+SELECT cohort_date, CAST(active_date - cohort_date AS INTEGER) AS day_number, count(*) AS n_devices,
+       100.0 * count(*) / (SELECT count(*) FROM cohorts c WHERE c.cohort_date = k.cohort_date) AS retention_pct
+FROM days JOIN cohorts k USING (device_id) GROUP BY cohort_date, active_date
+"""

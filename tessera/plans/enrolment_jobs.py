@@ -62,6 +62,8 @@ gender_age_rollup = _simple(ops.gender_age_rollup)
 daily_running_totals = _simple(ops.daily_running_totals)
 agency_rank_in_state = _simple(ops.agency_rank_in_state)
 duplicate_rows = _simple(ops.duplicate_rows)
+registrar_agency_matrix = _simple(ops.registrar_agency_matrix)
+agency_rejection_ratio = _simple(ops.agency_rejection_ratio)
 data_quality = _simple(ops.data_quality)
 district_name_collisions = _simple(ops.district_name_collisions)
 approx_distinct_pincodes_by_state = _simple(ops.approx_distinct_pincodes_by_state)

@@ -9,6 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.operators import offers, viewing
 from tessera.operators import stb as ops
 from tessera.session import new_output_dir
 from tessera.sources.sinks import counted, write_lines
@@ -56,6 +57,14 @@ late_arrivals = _simple(ops.late_arrivals)
 channel_switches = _simple(ops.channel_switches)
 device_sessions = _simple(ops.device_sessions)
 event_sample = _simple(ops.event_sample)
+device_retention = _simple(ops.device_retention)
+channel_dwell_time = _simple(viewing.channel_dwell_time)
+channel_peak_audience = _simple(viewing.channel_peak_audience)
+
+
+def offer_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per offer, boxes that were shown it and those that bought it within a day."""
+    return offers.offer_conversion(select_events(read_table(spark, data_dir, "stb_offer_events")))
 
 
 def _write_and_read(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:

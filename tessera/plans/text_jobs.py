@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import airports as air
+from tessera.operators import nearest
 from tessera.operators import text as ops
 from tessera.session import new_output_dir
 from tessera.sources.airports import parse_airport_lines
@@ -85,3 +86,8 @@ def airports_above_latitude(spark: SparkSession, data_dir: str) -> DataFrame:
 def airport_country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airports per country and how many lie north of 40 degrees."""
     return air.airport_country_counts(load_airports(spark, data_dir))
+
+
+def airport_nearest_alternate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each airport's nearest other airport and its distance."""
+    return nearest.nearest_alternates(load_airports(spark, data_dir))

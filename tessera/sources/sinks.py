@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.session import new_output_dir
+
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as headerless CSV part files into a new folder ``path``.
@@ -80,3 +82,14 @@ def counted(df: DataFrame, write: Callable[[DataFrame], None]) -> int:
     seen = Observation()
     write(df.observe(seen, F.count(F.lit(1)).alias("n")))
     return seen.get.get("n", 0)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a new folder of the shared checkpoint folder and return that table.
+
+    Use it where several later steps read the same intermediate result.
+    """
+    spark = df.sparkSession
+    path = new_output_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -15,7 +15,7 @@ import pytest
 from tessera.session import build_session
 
 TABLES = ["enrolments", "enrol_lines", "stb_events", "stb_lines", "airport_lines",
-          "text_lines", "number_lines", "factor_sets"]
+          "text_lines", "number_lines", "factor_sets", "stb_offer_events"]
 
 
 @pytest.fixture(scope="session")
