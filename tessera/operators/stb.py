@@ -33,21 +33,22 @@ LIVE_CHANNEL_TYPE = "LiveTVMediaChannel"
 KPI_CODES = sorted({TUNING, POWER, REMOTE_KEYS, DISK, *OFFERS, *RECORDINGS})
 
 
-def readable_events(log: DataFrame, codes: list[int] | None = None) -> DataFrame:
-    """Events of the given codes whose payload is readable, with ``attrs``."""
+def readable_events(log: DataFrame, codes: list[int] | None = None, keep_unreadable: bool = False) -> DataFrame:
+    """Events of the given codes whose payload is readable, with ``attrs``; others too if asked for."""
     if codes is not None:
         log = log.where(F.col("event_code").isin(list(codes)))
-    return parse_payload(log)
+    return parse_payload(log, keep_unreadable=keep_unreadable)
 
 
-def features(log: DataFrame, codes: list[int] | None = None) -> DataFrame:
+def features(log: DataFrame, codes: list[int] | None = None, keep_unreadable: bool = False) -> DataFrame:
     """Readable events with every payload value the figures use, typed.
 
-    Unused columns cost nothing: Catalyst prunes their expressions.
+    With ``keep_unreadable`` the other events stay too, without values and marked by
+    ``readable``.  Unused columns cost nothing: Catalyst prunes their expressions.
     """
-    ev = readable_events(log, codes)
+    ev = readable_events(log, codes, keep_unreadable)
     return ev.select(
-        *COLUMNS,
+        *COLUMNS, *(["readable"] if keep_unreadable else []),
         int_or_null(attr("Duration")).alias("duration"),
         int_or_null(attr("ChannelNumber")).alias("channel_number"),
         attr("ChannelType").alias("channel_type"),

@@ -7,9 +7,8 @@ there.  So an upsert that is cut short leaves the previous version in place, and
 a retried one simply writes again.
 
 ``DeviceStateTable`` keeps each set-top box's latest power state.
-``TallyTable`` keeps the distinct enrolment rows merged so far and serves
-per-key tallies; its merges only append rows it has not seen, so merging
-the same input again changes nothing.
+``TallyTable`` keeps the distinct enrolment rows merged so far by date and
+serves per-key tallies; merging the same input again changes nothing.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.stb import latest_power_state_of
-from tessera.sources.enrolment import COLUMNS as ENROL_COLUMNS
+from tessera.plans.dated_table import DatedTable
 from tessera.sources.enrolment import SCHEMA as ENROL_SCHEMA
 
 
@@ -77,9 +76,9 @@ class DeviceStateTable:
 class TallyTable:
     """Enrolment tallies keyed by date, registrar, agency, place, gender and age.
 
-    Stores the distinct 13-column rows merged so far.  ``merge`` appends
-    only rows not yet stored (a null-safe anti join), so re-sent input leaves
-    the table unchanged and merging in parts equals merging all at once.
+    Stores the distinct 13-column rows merged so far, divided by enrolment date, so
+    re-sent input leaves the table unchanged, merging in parts equals merging all at
+    once, and a merge reads and writes only the dates it brings.
     """
 
     KEY = ["enrol_date", "registrar", "agency", "state", "district", "sub_district",
@@ -87,32 +86,15 @@ class TallyTable:
     MEASURES = ["n_generated", "n_rejected", "mobile", "email"]
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
+        date = F.col("enrol_date")
+        day = F.when(date.rlike(r"^[0-9]{8}\z"), date).otherwise("other")
+        self.table = DatedTable(spark, path, ENROL_SCHEMA, day, DataFrame.distinct)
 
-    def _stored(self) -> DataFrame | None:
-        try:
-            df = self.spark.read.schema(ENROL_SCHEMA).parquet(self.path)
-            df.inputFiles()
-            return df
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
-
-    def merge(self, rows: DataFrame) -> None:
-        """Add the distinct rows of ``rows`` that the table does not hold yet."""
-        new = rows.select(*ENROL_COLUMNS).distinct()
-        stored = self._stored()
-        if stored is not None:
-            cond = [new[c].eqNullSafe(stored[c]) for c in ENROL_COLUMNS]
-            new = new.join(stored, on=cond, how="left_anti")
-        new.write.mode("append").parquet(self.path)
-
-    def tally(self) -> DataFrame:
-        """One row per key: summed measures and the number of rows merged."""
-        stored = self._stored()
-        if stored is None:
-            stored = self.spark.createDataFrame([], ENROL_SCHEMA)
+    def merge(self, rows: DataFrame) -> list[str]:
+        """Add the distinct rows of ``rows`` that the table does not hold yet; returns the dates they touch."""
+        return self.table.load(rows)
+
+    def tally(self, days: list[str] | None = None) -> DataFrame:
+        """One row per key, of all or only some dates: summed measures and the number of rows merged."""
         sums = [F.sum(F.col(m).cast("bigint")).alias(m) for m in self.MEASURES]
-        return stored.groupBy(*self.KEY).agg(*sums, F.count(F.lit(1)).alias("n_source_rows"))
+        return self.table.read(days).groupBy(*self.KEY).agg(*sums, F.count(F.lit(1)).alias("n_source_rows"))

@@ -8,6 +8,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators import offers, viewing
 from tessera.operators import stb as ops
@@ -160,3 +161,62 @@ def run_kpi_report(log: DataFrame, out_dir: str, parallelism: int = 4) -> DataFr
 def kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All set-top-box results of the report, written to a new output folder."""
     return run_kpi_report(load_events(spark, data_dir), new_output_dir(spark, "stb_kpi_report"))
+
+
+class UnreadablePayload(ValueError):
+    """A payload that a strict result depends on cannot be read."""
+
+
+# Event codes that each result reads.
+RESULT_CODES = {
+    "stb_top_devices": [ops.TUNING], "stb_top_channels": [ops.TUNING], "stb_live_channel_count": [ops.TUNING],
+    "stb_power_state_counts": [ops.POWER], "stb_max_price_by_offer": ops.OFFERS, "stb_duration_range": [ops.RECORDING_DONE],
+    "stb_bad_block_count": [ops.DISK], "stb_buttons_by_device": [ops.REMOTE_KEYS], "stb_durations_by_program": ops.RECORDINGS,
+    "stb_frequency_count": ops.RECORDINGS,
+}
+# Results that pass over payloads without ``<d>`` even in strict mode.
+SKIP_OTHER_TEXT = {"stb_durations_by_program", "stb_frequency_count"}
+
+
+def checked_result(name: str, feats: DataFrame) -> DataFrame:
+    """A result of the report in strict mode, over features that keep unreadable events.
+
+    Raises ``UnreadablePayload``, with their number as argument, if any of the
+    events it depends on has an unreadable payload.
+    """
+    depends = F.col("event_code").isin(RESULT_CODES[name])
+    if name in SKIP_OTHER_TEXT:
+        depends = depends & F.col("has_root")
+    unreadable = feats.where(depends & ~F.col("readable")).count()
+    if unreadable:
+        raise UnreadablePayload(unreadable)
+    return KPI_RESULTS[name](feats.where("readable"))
+
+
+def run_strict_kpi_report(log: DataFrame, out_dir: str, parallelism: int = 4) -> DataFrame:
+    """Like ``run_kpi_report``, but an unreadable payload stops each result that depends on it.
+
+    Nothing is written for a stopped result; the others go on.  Returns one row per
+    result: the events that stopped it, whether it completed, and its lines.
+    """
+    base = out_dir.rstrip("/")
+    has_root = F.coalesce(F.contains("payload", F.lit("<d>")), F.lit(False))
+    feats = ops.features(log, ops.KPI_CODES, keep_unreadable=True).withColumn("has_root", has_root).drop("payload")
+    feats.write.mode("errorifexists").parquet(f"{base}/_features")
+    feats = log.sparkSession.read.schema(feats.schema).parquet(f"{base}/_features")
+
+    def run(name: str) -> tuple[str, int, bool, int | None]:
+        try:
+            result = checked_result(name, feats)
+        except UnreadablePayload as stop:
+            return name, stop.args[0], False, None
+        return name, 0, True, counted(result, lambda df: write_lines(df, f"{base}/{name}", style="tuple"))
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        told = list(pool.map(run, KPI_RESULTS))
+    return log.sparkSession.createDataFrame(told, "result string, n_unreadable bigint, completed boolean, n_rows bigint")
+
+
+def strict_kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All set-top-box results in strict mode, written to a new output folder."""
+    return run_strict_kpi_report(load_events(spark, data_dir), new_output_dir(spark, "stb_strict_kpi_report"))

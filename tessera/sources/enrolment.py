@@ -41,6 +41,19 @@ def _classify_lines(lines: DataFrame) -> DataFrame:
     return with_fields.withColumn("ok", valid)
 
 
+def marked_lines(lines: DataFrame) -> DataFrame:
+    """Every line that is not blank: its text ``value``, whether it is ``well_formed`` and its typed fields.
+
+    The rules are those of ``parse_enrol_lines``; header and malformed lines have no
+    fields.  Use it to write rows and quarantine in one pass.
+    """
+    fields = []
+    for i, name in enumerate(COLUMNS):
+        text = csv_text(F.get("tok", F.lit(i)))
+        fields.append(F.when(F.col("ok"), int_or_null(text, bits=32) if name in INT_COLUMNS else F.nullif(text, F.lit(""))).alias(name))
+    return _classify_lines(lines).select(F.col("raw").alias("value"), F.col("ok").alias("well_formed"), *fields)
+
+
 def parse_enrol_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parse headerless enrolment CSV lines (column ``value``).
 

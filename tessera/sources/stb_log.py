@@ -45,6 +45,17 @@ def _classified(lines: DataFrame) -> DataFrame:
                         & F.col("ts").isNotNull()))
 
 
+def marked_lines(lines: DataFrame) -> DataFrame:
+    """Every line that is not blank: its text ``value``, whether it is ``well_formed`` and its typed fields.
+
+    The rules are those of ``parse_stb_lines``; other lines have no fields.  Use
+    it to write events and quarantine in one pass.
+    """
+    fields = {name: F.get("f", F.lit(i)) for i, name in enumerate(COLUMNS)} | {"event_code": F.col("code"), "event_ts": F.col("ts")}
+    return _classified(lines).select(F.col("raw").alias("value"), F.coalesce("ok", F.lit(False)).alias("well_formed"),
+                                     *[F.when(F.col("ok"), column).alias(name) for name, column in fields.items()])
+
+
 def parse_stb_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parse raw log lines (column ``value``) into ``(events, quarantine)``.
 

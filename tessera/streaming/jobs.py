@@ -265,6 +265,57 @@ def read_hourly_event_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     return latest.select(start.alias("window_start"), "event_code", "n_events")
 
 
+_LATE_ARRIVALS = "receive_hour timestamp_ntz, event_code int, n_events bigint, n_late bigint"
+
+
+def late_arrivals_stream(events: DataFrame, out_dir: str, checkpoint: str, lateness_hours: int = 2,
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Records and late records per receive hour and event code, published hour by hour.
+
+    An hour closes, and is written to ``out_dir/published``, once a record comes in
+    whose receive hour lies ``lateness_hours`` after its end.  If more of its records
+    come later, its new totals are published again.  Spark's state holds the totals;
+    ``out_dir/open`` has the hours still open after each batch, so a batch reads what
+    the one before left open and nothing older.
+    """
+    r = receive_hour(F.col("secondary_ts"))
+    late = is_late(F.col("event_ts"), F.col("secondary_ts"), lateness_hours)
+    totals = events.groupBy(r.alias("receive_hour"), "event_code").agg(F.count("*").alias("n_events"), F.count_if(late).alias("n_late"))
+
+    def each_batch(df: DataFrame, batch_id: int) -> None:
+        earlier = _open_hours(df.sparkSession, out_dir, batch_id - 1)
+        write_batch(df.select("*", F.lit(True).alias("changed"))
+                    .unionByName(earlier.select("*", F.lit(False).alias("changed"))), f"{out_dir}/seen", batch_id)
+        seen = df.sparkSession.read.parquet(_batch_path(f"{out_dir}/seen", batch_id))
+        # the newest hour seen so far is always open
+        newest = seen.agg(F.max("receive_hour")).scalar()
+        closed = F.coalesce(F.timestamp_add("HOUR", F.lit(lateness_hours + 1), F.col("receive_hour")) <= newest, F.lit(False))
+        latest = seen.groupBy("receive_hour", "event_code").agg(F.max_by(F.struct("n_events", "n_late"), "changed").alias("n"))
+        latest = latest.select("receive_hour", "event_code", "n.*")
+        write_batch(latest.where(closed), f"{out_dir}/published", batch_id)
+        write_batch(latest.where(~closed), f"{out_dir}/open", batch_id)
+
+    writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(each_batch)
+    return _start(writer, trigger)
+
+
+def _open_hours(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame:
+    if batch_id < 0:
+        return spark.createDataFrame([], _LATE_ARRIVALS)
+    return spark.read.schema(_LATE_ARRIVALS).parquet(_batch_path(f"{out_dir}/open", batch_id))
+
+
+def read_late_arrivals(spark: SparkSession, out_dir: str, input_ended: bool = False) -> DataFrame:
+    """The published hours with their latest totals; at the end of the input the open hours too."""
+    keys, values = ["receive_hour", "event_code"], ["n_events", "n_late"]
+    published = read_batches(spark, f"{out_dir}/published", _LATE_ARRIVALS)
+    latest = latest_by_key(published, keys, values)
+    if input_ended:
+        batches = read_batches(spark, f"{out_dir}/open", _LATE_ARRIVALS)
+        latest = latest.unionByName(batches.where(F.col("batch_id") == batches.agg(F.max("batch_id")).scalar()).select(*keys, *values))
+    return latest
+
+
 _SESSION_OUT = "device_id string, start_us long, end_us long, n_events long"
 _SESSION_STATE = "start_us array<long>, end_us array<long>, n array<long>"
 
