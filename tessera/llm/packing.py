@@ -79,7 +79,8 @@ class ChunkIds(dict):
     def __missing__(self, chunk: bytes) -> bytes:
         text = chunk.decode("utf-8", "replace")
         plain = _PLAIN.fullmatch(text)
-        if plain and "<|" not in text and text == text.lower() and unicodedata.is_normalized("NFC", text):
+        # the pattern's letters include signs such as \u00b2, which the tokenizer reads as numbers
+        if plain and (plain[2].isalpha() or not plain[2]) and "<|" not in text and text == text.lower() and unicodedata.is_normalized("NFC", text):
             before, word, after = plain.groups()
             ids = self.run_ids(before) + self.run_ids(word) + self.run_ids(after)
         else:

@@ -21,6 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.host_rules import bound
 from tessera.llm.storage import saved
 
 
@@ -46,28 +47,41 @@ MORE_KINDS = (
 )
 
 
+def sums_before(values: Column, block: int = 256) -> Column:
+    """For each of an array's numbers the sum of those before it.
+
+    Arrays are copied when they grow, so sums are formed in blocks: a text with a
+    hundred thousand matches costs little more than its length.
+    """
+    def running(numbers: Column, start: Column) -> Column:
+        first = F.struct(start.alias("sum"), F.array().cast("array<long>").alias("before"))
+        return F.aggregate(numbers, first, lambda a, x: F.struct((a["sum"] + x).alias("sum"), F.concat(a["before"], F.array(a["sum"])).alias("before")),
+                           lambda a: a["before"])
+
+    zero = F.lit(0).cast("long")
+    blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(values) - 1) / block).cast("int")), lambda i: F.slice(values, i * block + 1, block))
+    totals = F.transform(blocks, lambda b: F.aggregate(b, zero, lambda a, x: a + x))
+    found = F.flatten(F.zip_with(blocks, running(totals, zero), running))
+    return F.when(F.size(values) > 0, found).otherwise(F.array().cast("array<long>"))
+
+
 def matches(text: Column, kind: Kind, rank: int) -> Column:
     """``start, rank, end, kind, value`` of all leftmost matches; places count code points from 0.
 
     What lies between the matches gives their places.
     """
     pattern = F.lit(kind.pattern)
-    between = F.split(text, kind.pattern, -1)
-    found = F.arrays_zip(between.alias("gap"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("whole"),
+    found = F.arrays_zip(F.split(text, kind.pattern, -1).alias("gap"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("whole"),
                          F.regexp_extract_all(text, pattern, F.lit(kind.group)).alias("value"))
-    shape = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
-    none = F.array().cast(shape)
-
-    def step(acc: Column, x: Column) -> Column:
-        start = acc["at"] + F.length(x["gap"])
-        end = start + F.length(x["whole"])
-        hit = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind.name).alias("kind"),
-                       x["value"].alias("value"))
-        return F.struct(end.alias("at"), F.when(F.length(x["value"]) >= kind.least, F.concat(acc["hits"], F.array(hit)))
-                        .otherwise(acc["hits"]).alias("hits"))
-
-    hits = F.aggregate(F.filter(found, lambda x: x["whole"].isNotNull()), F.struct(F.lit(0).alias("at"), none.alias("hits")),
-                       step, lambda acc: acc["hits"])
+    none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,value:string>>")
+
+    def placed(found: Column) -> Column:
+        sizes = F.transform(found, lambda x: (F.length(x["gap"]) + F.length(x["whole"])).cast("long"))
+        return F.zip_with(found, sums_before(sizes), lambda x, before: F.struct(
+            (before + F.length(x["gap"])).cast("int").alias("start"), F.lit(rank).alias("rank"),
+            (before + F.length(x["gap"]) + F.length(x["whole"])).cast("int").alias("end"), F.lit(kind.name).alias("kind"), x["value"].alias("value")))
+
+    hits = F.filter(bound(F.filter(found, lambda x: x["whole"].isNotNull()), placed), lambda h: F.length(h["value"]) >= kind.least)
     possible = F.lit(False) if kind.needs else text.rlike(kind.pattern)
     for part in kind.needs:
         possible = possible | F.contains(text, F.lit(part))
