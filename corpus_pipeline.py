@@ -13,33 +13,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import decontaminate, jobs, minmax_dedup, pairwise_quality, pii_crf
-from tessera.llm.storage import saved
+from tessera.llm.storage import bound_batches, saved
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality ranking accepts."""
+    bound_batches(spark)
     model = pairwise_quality.train(docs, jobs.table(spark, data_dir, "labels"), F.lit(True))
     return docs.where(pairwise_quality.quality_score(model) >= model.accept)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The first document of each group of near copies; documents without words or id stay."""
-    copies = minmax_dedup.near_duplicates(docs.select("doc_id", "text")).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """The first row of each group of near copies, whatever its id; documents without words stay."""
+    bound_batches(spark)
+    rows = saved(docs.select("*", F.monotonically_increasing_id().alias("_row")), "numbered")
+    copies = minmax_dedup.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).where("doc_id <> component_id")
+    return rows.join(copies.select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(*docs.columns)
 
 
 def without_test_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents not made of benchmark passages; shorter passages in them are cut out."""
+    bound_batches(spark)
     return decontaminate.decontaminated(docs, jobs.table(spark, data_dir, "benchmark"))
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, personal data in their texts replaced by its kind."""
+    bound_batches(spark)
     return pii_crf.masked(docs)
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
+    bound_batches(spark)
     return jobs.packed_pieces(docs)
 
 
