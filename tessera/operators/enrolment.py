@@ -13,6 +13,9 @@ named ``enrolments``; the tests run them in DuckDB as an independent check.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -568,6 +571,36 @@ def data_quality(enrol: DataFrame) -> DataFrame:
         "check", F.col("n_rows").cast("bigint"))
 
 
+def pin_code_repair(enrol: DataFrame) -> DataFrame:
+    """All rows, with missing and unusable postal codes filled in where their place has exactly one valid code.
+
+    A place is a state, district and sub-district; a valid code is six ASCII digits.
+    ``pin_source`` is ``given`` for a valid code, ``filled`` for one taken from the
+    place, and ``unknown`` where the code stays as it was.
+    """
+    place = ["state", "district", "sub_district"]
+    valid = F.coalesce(F.col("pin_code").rlike(r"^[0-9]{6}\z"), F.lit(False))
+    code = F.when(valid, F.col("pin_code"))
+    only = (enrol.groupBy(*place).agg(F.min(code).alias("only_code"), F.max(code).alias("other_code"))
+            .where("only_code = other_code").select(*(F.col(c).alias(f"_{c}") for c in place), "only_code"))
+    same_place = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in place))
+    source = F.when(valid, "given").when(F.col("only_code").isNotNull(), "filled").otherwise("unknown")
+    repaired = F.when(valid, F.col("pin_code")).otherwise(F.coalesce("only_code", "pin_code"))
+    return enrol.join(only, same_place, "left").select(
+        *(repaired.alias(c) if c == "pin_code" else F.col(c) for c in COLUMNS), source.alias("pin_source"))
+
+
+PIN_CODE_REPAIR_SQL = """
+WITH places AS (
+  SELECT state, district, sub_district, min(pin_code) AS only_code FROM enrolments
+  WHERE regexp_full_match(pin_code, '[0-9]{6}') GROUP BY ALL HAVING count(DISTINCT pin_code) = 1)
+SELECT e.* REPLACE (CASE WHEN regexp_full_match(pin_code, '[0-9]{6}') THEN pin_code ELSE coalesce(only_code, pin_code) END AS pin_code),
+       CASE WHEN regexp_full_match(pin_code, '[0-9]{6}') THEN 'given' WHEN only_code IS NOT NULL THEN 'filled' ELSE 'unknown' END AS pin_source
+FROM enrolments e LEFT JOIN places p ON e.state IS NOT DISTINCT FROM p.state
+  AND e.district IS NOT DISTINCT FROM p.district AND e.sub_district IS NOT DISTINCT FROM p.sub_district
+"""
+
+
 def district_name_collisions(enrol: DataFrame) -> DataFrame:
     """District names found in two or more states, with those states sorted.
 

@@ -20,6 +20,7 @@ from tessera.functions.fields import int_or_null
 from tessera.functions.payload import (
     attr, attr_nonempty, decimal_or_null, has_attr, parse_payload)
 from tessera.operators.ranking import pct, sorted_desc, top_k
+from tessera.sources.sinks import stored
 from tessera.sources.stb_log import COLUMNS
 
 TUNING = 100
@@ -338,6 +339,23 @@ def device_retention(log: DataFrame) -> DataFrame:
     return active.withColumn("retention_pct", pct(F.col("n_devices"), whole))
 
 
+def disk_wear(log: DataFrame) -> DataFrame:
+    """Per device: reports of bad disk blocks, the latest number, and how many are added a day.
+
+    The rate is the slope of the least-squares line through the reports, NULL if all
+    are of one moment.  Re-sent records count once.
+    """
+    reports = stored(features(log, [DISK]).where("bad_blocks is not null").select("device_id", "event_ts", "payload", "bad_blocks").distinct()
+                     .select("device_id", "bad_blocks", epoch_micros(F.col("event_ts")).alias("us")), "disk_reports")
+    first = reports.groupBy("device_id").agg(F.min("us").alias("first_us"))  # small times keep their fractions exact
+    days = (F.col("us") - F.col("first_us")) / 86_400e6
+    slope = F.regr_slope(F.col("bad_blocks").cast("double"), days)
+    return (reports.join(first, "device_id").groupBy("device_id")
+            .agg(F.count("*").alias("n_reports"), F.max(F.struct("us", "bad_blocks"))["bad_blocks"].alias("latest_bad_blocks"), slope.alias("slope"))
+            .select("device_id", "n_reports", "latest_bad_blocks",
+                    F.when(F.abs("slope") <= 1e-6, 0.0).otherwise(F.col("slope")).alias("blocks_per_day")))
+
+
 def server_hourly_load(log: DataFrame) -> DataFrame:
     """Records and distinct devices per collecting server and receive hour."""
     return (log.groupBy("server_id", "secondary_ts")

@@ -251,3 +251,13 @@ SELECT cohort_date, CAST(active_date - cohort_date AS INTEGER) AS day_number, co
        100.0 * count(*) / (SELECT count(*) FROM cohorts c WHERE c.cohort_date = k.cohort_date) AS retention_pct
 FROM days JOIN cohorts k USING (device_id) GROUP BY cohort_date, active_date
 """
+
+DISK_WEAR_SQL = f"""
+WITH reports AS (
+  SELECT DISTINCT device_id, event_ts, payload, {integer(attr('BadBlocks'))} AS n FROM ({_readable('0')})),
+days AS (
+  SELECT device_id, n, epoch_us(event_ts) AS us, (us - min(us) OVER (PARTITION BY device_id)) / 86400e6 AS day FROM reports WHERE n IS NOT NULL)
+SELECT device_id, count(*) AS n_reports, arg_max(n, (us, n)) AS latest_bad_blocks,
+       CASE WHEN min(us) = max(us) THEN NULL WHEN abs(regr_slope(n, day)) <= 1e-6 THEN 0 ELSE regr_slope(n, day) END AS blocks_per_day
+FROM days GROUP BY device_id
+"""

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.operators import enrolment as ops
+from tessera.operators import forecast, release
 from tessera.session import new_output_dir
 from tessera.sources.enrolment import SCHEMA, parse_enrol_lines, select_enrolment
-from tessera.sources.sinks import counted, read_csv, write_csv
+from tessera.sources.sinks import counted, read_csv, stored, write_csv
 from tessera.sources.tables import read_table
 
 
@@ -48,6 +49,7 @@ rejected_by_state = _simple(ops.rejected_by_state)
 rejected_in_states = _simple(ops.rejected_in_states)
 rejected_total_in_states = _simple(ops.rejected_total_in_states)
 top_states = _simple(ops.top_states)
+demand_forecast = _simple(forecast.demand_forecast)
 top_agencies = _simple(ops.top_agencies)
 top_districts = _simple(ops.top_districts)
 top_states_male_share = _simple(ops.top_states_male_share)
@@ -153,3 +155,13 @@ def tally_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     table = TallyTable(spark, new_output_dir(spark, "enrol_tally"))
     table.merge(load_enrolments(spark, data_dir))
     return table.tally()
+
+
+def pin_code_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the enrolment table with postal codes repaired to a new folder, and return it."""
+    return stored(ops.pin_code_repair(load_enrolments(spark, data_dir)), "enrol_pin_code_repair")
+
+
+def public_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the figures that may be published to a new folder, and return them."""
+    return stored(release.public_release(load_enrolments(spark, data_dir)), "enrol_public_release")

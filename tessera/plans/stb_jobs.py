@@ -10,7 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import offers, viewing
+from tessera.operators import offers, preceding, recommendations, viewing
 from tessera.operators import stb as ops
 from tessera.session import new_output_dir
 from tessera.sources.sinks import counted, write_lines
@@ -32,6 +32,9 @@ def _simple(op):
 
 
 top_devices = _simple(ops.top_devices)
+disk_wear = _simple(ops.disk_wear)
+buttons_by_channel = _simple(preceding.buttons_by_channel)
+program_recommendations = _simple(recommendations.program_recommendations)
 top_channels = _simple(ops.top_channels)
 live_channel_count = _simple(ops.live_channel_count)
 power_state_counts = _simple(ops.power_state_counts)
@@ -68,6 +71,11 @@ def offer_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     return offers.offer_conversion(select_events(read_table(spark, data_dir, "stb_offer_events")))
 
 
+def offer_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each purchase of an offer, with the price that the box was last shown for it."""
+    return preceding.offer_price_check(select_events(read_table(spark, data_dir, "stb_offer_events")))
+
+
 def _write_and_read(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     out = new_output_dir(spark, name)
     df.write.mode("errorifexists").parquet(out)
