@@ -28,6 +28,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -44,7 +45,6 @@ ROWS = 1 << 13
 CONTEXTS = 128
 CLASSES = 24  # the last one holds only the end token
 TEMPLATES = 4
-_LN10 = float(np.log(10))
 
 
 def word_counts(texts: DataFrame, flush: int = 300_000) -> DataFrame:
@@ -114,8 +114,10 @@ def array_task(work: Callable[[Iterator[list[bytes | None]]], np.ndarray], block
     return run
 
 
-def _ending(word: bytes, n: int) -> int:
-    return xxhash.xxh3_64_intdigest(word.rstrip(b".,;:!?*#$%&\"')")[-n:], seed=n) % (1 << 14)
+def _endings(words: list[bytes], n: int) -> np.ndarray:
+    """Hashes of the last ``n`` bytes of words, punctuation behind them left out."""
+    hashed = (xxhash.xxh3_64_intdigest(w.rstrip(b".,;:!?*#$%&\"')")[-n:], seed=n) % (1 << 14) for w in words)
+    return np.fromiter(hashed, dtype=np.int64, count=len(words))
 
 
 @dataclass
@@ -125,9 +127,9 @@ class Classes:
     named: dict[bytes, int]
     endings: np.ndarray  # votes by hashed ending and class
 
-    def of(self, word: bytes) -> int:
-        known = self.named.get(word)
-        return known if known is not None else int((self.endings[_ending(word, 3)] * 4 + self.endings[_ending(word, 2)]).argmax())
+    def of(self, words: list[bytes]) -> np.ndarray:
+        known = np.fromiter(map(self.named.get, words, repeat(-1)), dtype=np.int64, count=len(words))
+        return np.where(known >= 0, known, (self.endings[_endings(words, 3)] * 4 + self.endings[_endings(words, 2)]).argmax(1))
 
 
 def word_classes(texts: DataFrame, words: list[bytes], rounds: int = 12) -> Classes:
@@ -164,37 +166,45 @@ def word_classes(texts: DataFrame, words: list[bytes], rounds: int = 12) -> Clas
             mine = label == c
             if mine.any():
                 centre[c] = np.average(x[mine], axis=0, weights=weight[mine])
-    for w, c in zip(words, label):
-        endings[_ending(w, 3), c] += 1
-        endings[_ending(w, 2), c] += 1
+    for length in (3, 2):
+        np.add.at(endings, (_endings(words, length), label), 1)
     return Classes(dict(zip(words, label.tolist())), endings)
 
 
-class WordCodes(dict):
-    """By word: its class, its feature row, and its place among the frequent words (0: rarer), packed."""
+class WordCodes:
+    """By word: its class, its feature row, and its place among the frequent words (0: rarer), packed.
 
-    def __init__(self, classes: Classes, head: dict[bytes, int]):
-        super().__init__()
-        self.classes, self.head = classes, head
+    Codes of frequent words are looked up, those of rarer ones computed together.
+    """
+
+    def __init__(self, classes: Classes, frequent: list[bytes]):
+        self.classes = classes
+        self.place = {w: i + 1 for i, w in enumerate(frequent)}
+        self.by_place = np.concatenate([[0], self.computed(frequent) | np.arange(1, len(frequent) + 1)])
+
+    def computed(self, words: list[bytes]) -> np.ndarray:
+        row = np.fromiter((1 + xxhash.xxh3_64_intdigest(w) % (ROWS - 1) for w in words), dtype=np.int64, count=len(words))
+        return (self.classes.of(words) << 40) | (row << 24)
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= 400_000:
-            self.clear()
-        row = 1 + xxhash.xxh3_64_intdigest(word) % (ROWS - 1)
-        code = self[word] = (self.classes.of(word) << 40) | (row << 24) | self.head.get(word, 0)
-        return code
+    def of(self, words: list[bytes]) -> np.ndarray:
+        place = np.fromiter(map(self.place.get, words, repeat(0)), dtype=np.int64, count=len(words))
+        codes, rare = self.by_place[place], np.flatnonzero(place == 0)
+        codes[rare] = self.computed([words[i] for i in rare.tolist()])
+        return codes
 
 
 END_CODE = (CLASSES - 1) << 40
 
 
-def encoded(texts: list[bytes | None], codes: WordCodes) -> tuple[np.ndarray, np.ndarray, list[list[bytes]]]:
-    """Codes of all texts, an end token behind each; where each text ends; its words."""
-    words = [lower_words(t) for t in texts]
-    ends = np.cumsum([len(w) + 1 for w in words])
-    out = np.full(int(ends[-1]) if len(ends) else 0, END_CODE, dtype=np.int64)
-    for end, w in zip(ends.tolist(), words):
-        out[end - 1 - len(w):end - 1] = np.fromiter(map(codes.__getitem__, w), dtype=np.int64, count=len(w))
+def encoded(texts: list[bytes | None], codes: WordCodes) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    """Codes of all texts, an end token behind each; where each text ends; its words, the end token empty."""
+    words, ends = [], []
+    for text in texts:
+        words += lower_words(text)
+        words.append(b"")
+        ends.append(len(words))
+    out, ends = codes.of(words), np.array(ends, dtype=np.int64)
+    out[ends - 1] = END_CODE
     return out, ends, words
 
 
@@ -210,16 +220,17 @@ def feature_rows(codes: np.ndarray) -> np.ndarray:
     return np.stack([one, two, three, (one * 7919 + two * 104729 + 1) % ROWS])
 
 
-def class_scores(weights: np.ndarray, bias: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Log-probabilities of all classes at each position."""
+def class_odds(weights: np.ndarray, bias: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Odds of all classes at each position, and their sums."""
     score = weights[0, rows[0]] + bias
     for k in range(1, TEMPLATES):
         score += weights[k, rows[k]]
     score -= score.max(axis=1, keepdims=True)
-    return score - np.log(np.exp(score).sum(axis=1, keepdims=True))
+    odds = np.exp(score, out=score)
+    return odds, odds @ np.ones(CLASSES, np.float32)
 
 
-def train_round(texts: DataFrame, weights: np.ndarray, bias: np.ndarray, codes: tuple[Classes, dict[bytes, int]],
+def train_round(texts: DataFrame, weights: np.ndarray, bias: np.ndarray, codes: WordCodes,
                 rate: float, share: float, seed: int) -> np.ndarray:
     """New weights: the average of what tasks reach by gradient steps over their texts.
 
@@ -227,14 +238,15 @@ def train_round(texts: DataFrame, weights: np.ndarray, bias: np.ndarray, codes:
     """
     def steps(batches: Iterator[list[bytes | None]]) -> np.ndarray:
         own, past = weights.copy(), np.full(weights.shape, 1e-2, np.float32)
-        words, rng, used = WordCodes(*codes), np.random.default_rng(seed), 0
+        rng, used = np.random.default_rng(seed), 0
         for texts in batches:
             for lo, hi in chunks_by_size(texts, 1 << 20):
-                ids, _, _ = encoded(texts[lo:hi], words)
+                ids, _, _ = encoded(texts[lo:hi], codes)
                 at = np.flatnonzero(rng.random(len(ids)) < share)
                 if len(at):
                     rows, target = feature_rows(ids)[:, at], ids[at] >> 40
-                    wrong = np.exp(class_scores(own, bias, rows))
+                    wrong, whole = class_odds(own, bias, rows)
+                    wrong /= whole[:, None]
                     wrong[np.arange(len(at)), target] -= 1
                     used += len(at)
                     by_class = np.ascontiguousarray(wrong.T, dtype=np.float64)  # as bincount reads it, without copies
@@ -265,11 +277,11 @@ def scores(docs: DataFrame, held_out: Column, head_words: int = 200_000, cluster
 
     shard = F.pmod(F.xxhash64("doc_id"), F.lit(rounds))
     classes = word_classes(training.select("text"), [w for w, _ in frequent[:cluster_words]])
-    head = {w: i + 1 for i, (w, _) in enumerate(frequent)}
+    codes = WordCodes(classes, [w for w, _ in frequent])
 
     @F.pandas_udf("int")
     def class_of(words: pd.Series) -> pd.Series:
-        return pd.Series([classes.of(w) for w in words], dtype="int32")
+        return pd.Series(classes.of(words.tolist()), dtype="int32")
 
     in_class = np.zeros((2, CLASSES))
     for r in counts.select(class_of("word").alias("c"), "n").groupBy("c").agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect():
@@ -278,7 +290,7 @@ def scores(docs: DataFrame, held_out: Column, head_words: int = 200_000, cluster
     bias = np.log(in_class[0] + 1).astype(np.float32)
     weights = np.zeros((TEMPLATES, ROWS, CLASSES), dtype=np.float32)
     for r in range(rounds):
-        weights = train_round(training.where(shard == r).select("text"), weights, bias, (classes, head), 0.2 / (1 + r), share, r)
+        weights = train_round(training.where(shard == r).select("text"), weights, bias, codes, 0.2 / (1 + r), share, r)
 
     # What a word adds besides log10(count + 0.1): the size of the corpus, or of its class.
     log_all = float(np.log10(total + SMOOTH * (distinct + 1)))
@@ -289,19 +301,18 @@ def scores(docs: DataFrame, held_out: Column, head_words: int = 200_000, cluster
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = WordCodes(classes, head)
         for batch in batches:
             texts = batch.column(3).to_pylist()
             for lo, hi in chunks_by_size(texts, 1 << 18):
                 ids, ends, words = encoded(texts[lo:hi], codes)
                 starts = np.concatenate([[0], ends[:-1]])
                 target, place, is_end = ids >> 40, ids & 0xFFFFF, ids == END_CODE
-                given = class_scores(weights, bias, feature_rows(ids))[np.arange(len(ids)), target] / _LN10
+                odds, whole = class_odds(weights, bias, feature_rows(ids))
+                given = np.log10(np.maximum(odds[np.arange(len(ids)), target], 1e-37) / whole)
                 own = np.where(is_end, log_end, np.where(place > 0, log_count[place], 0.0))
                 rare = np.flatnonzero((place == 0) & ~is_end)
-                flat = [w for text in words for w in [*text, b""]]
                 tail = pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, [0, *ends]), pa.int32()),
-                                                pa.array([flat[i] for i in rare.tolist()], pa.binary()))
+                                                pa.array([words[i] for i in rare.tolist()], pa.binary()))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(i).slice(lo, hi - lo) for i in range(3)]
                     + [pa.array(ends - starts), pa.array(np.add.reduceat((place > 0) | is_end & (log_end > -1), starts, dtype=np.int64)),

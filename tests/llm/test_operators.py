@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -287,3 +289,19 @@ def test_empty_tables(spark):
 def test_ids_are_split_by_checksum(spark, data_dir):
     got = spark.range(50).select("id", jobs.id_remainder("id", 10).alias("r")).collect()
     assert all(r["r"] == zlib.crc32(str(r["id"]).encode()) % 10 for r in got) and os.path.isdir(data_dir)
+
+
+def test_base_scores_follow_the_formula(spark):
+    draw = random.Random(8)
+    texts = [None, "", " \t", "Ünder the\x0bHill. the", *(" ".join(f"w{int(draw.paretovariate(0.7))}" for _ in range(draw.randrange(60))) for _ in range(60))]
+    tokens = [[*(t or "").encode().lower().split(), b"<end>"] for t in texts]
+    counts = Counter(w for i, ws in enumerate(tokens) if i % 3 for w in ws)
+    total, distinct = sum(counts.values()), len(counts)
+    for head_words in (5, 1000):
+        found = maxent_lm.scores(documents(spark, texts), F.col("doc_id") % 3 == 0, head_words=head_words, rounds=1).collect()
+        assert len(found) == len(texts)
+        for r in found:
+            words = tokens[r.doc_id]
+            base = sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (distinct + 1))) for w in words)
+            assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(counts[w] > 0 for w in words), total)
+            assert r.base_score == pytest.approx(base) and r.score < 0
