@@ -141,7 +141,8 @@ def word_classes(texts: DataFrame, words: list[bytes], rounds: int = 12) -> Clas
         total = np.zeros(n * 2 * CONTEXTS)
         for texts in batches:
             for lo, hi in chunks_by_size(texts, 1 << 22):
-                ids = np.array([index.get(w, 0) for t in texts[lo:hi] for w in [*lower_words(t), b""]], dtype=np.int64)
+                tokens = [w for t in texts[lo:hi] for w in (*lower_words(t), b"")]
+                ids = np.fromiter(map(index.get, tokens, repeat(0)), dtype=np.int64, count=len(tokens))
                 for a, b, side in ((ids[1:], ids[:-1], 0), (ids[:-1], ids[1:], 1)):
                     near = (b > 0) & (b <= CONTEXTS) & (a > 0)
                     total += np.bincount(a[near] * 2 * CONTEXTS + 2 * (b[near] - 1) + side, minlength=len(total))
@@ -222,11 +223,11 @@ def feature_rows(codes: np.ndarray) -> np.ndarray:
 
 def class_odds(weights: np.ndarray, bias: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Odds of all classes at each position, and their sums."""
-    score = weights[0, rows[0]] + bias
+    score = weights[0].take(rows[0], axis=0)
+    score += bias
     for k in range(1, TEMPLATES):
-        score += weights[k, rows[k]]
-    score -= score.max(axis=1, keepdims=True)
-    odds = np.exp(score, out=score)
+        score += weights[k].take(rows[k], axis=0)
+    odds = np.exp(np.clip(score, -60, 60, out=score), out=score)
     return odds, odds @ np.ones(CLASSES, np.float32)
 
 
@@ -242,13 +243,15 @@ def train_round(texts: DataFrame, weights: np.ndarray, bias: np.ndarray, codes:
         for texts in batches:
             for lo, hi in chunks_by_size(texts, 1 << 20):
                 ids, _, _ = encoded(texts[lo:hi], codes)
-                at = np.flatnonzero(rng.random(len(ids)) < share)
-                if len(at):
-                    rows, target = feature_rows(ids)[:, at], ids[at] >> 40
+                rows, target = feature_rows(ids), ids >> 40
+                if share < 1:
+                    at = np.flatnonzero(rng.random(len(ids)) < share)
+                    rows, target = rows[:, at], target[at]
+                if len(target):
                     wrong, whole = class_odds(own, bias, rows)
                     wrong /= whole[:, None]
-                    wrong[np.arange(len(at)), target] -= 1
-                    used += len(at)
+                    wrong[np.arange(len(target)), target] -= 1
+                    used += len(target)
                     by_class = np.ascontiguousarray(wrong.T, dtype=np.float64)  # as bincount reads it, without copies
                     for k in range(TEMPLATES):
                         grad = np.stack([np.bincount(rows[k], w, ROWS) for w in by_class], axis=1).astype(np.float32)
@@ -287,7 +290,7 @@ def scores(docs: DataFrame, held_out: Column, head_words: int = 200_000, cluster
     for r in counts.select(class_of("word").alias("c"), "n").groupBy("c").agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect():
         in_class[:, r["c"]] = r["n"], r["v"]
     in_class[0, -1] = n_texts
-    bias = np.log(in_class[0] + 1).astype(np.float32)
+    bias = np.log((in_class[0] + 1) / (in_class[0] + 1).sum()).astype(np.float32)
     weights = np.zeros((TEMPLATES, ROWS, CLASSES), dtype=np.float32)
     for r in range(rounds):
         weights = train_round(training.where(shard == r).select("text"), weights, bias, codes, 0.2 / (1 + r), share, r)
