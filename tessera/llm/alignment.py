@@ -22,7 +22,7 @@ from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import accumulate
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +41,8 @@ class ByteTokens(dict):
     """
 
     _CUT = re.compile(r" (?=[\w!-~])")
+    # letters and marks (but for the apostrophe of "it's") are always tokenised apart
+    _WORD = re.compile(r"([A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u00FF]+)([!-&(-/:-@\[-`{-~]*)")
 
     def __init__(self, tokenizer_file: str, limit: int = 400_000):
         super().__init__()
@@ -52,6 +54,8 @@ class ByteTokens(dict):
         visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
         hidden = sorted(set(range(256)) - set(visible))
         byte_of = {chr(b): b for b in visible} | {chr(0x100 + i): b for i, b in enumerate(hidden)}
+        self.shown = {b: c for c, b in byte_of.items()}
+        self.marks = lru_cache(maxsize=10_000)(self.encode)
         vocabulary = self.tokenizer.get_vocab()
         self.tokens = [b""] * (max(vocabulary.values()) + 1)
         for token, i in vocabulary.items():
@@ -61,8 +65,12 @@ class ByteTokens(dict):
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, chunk: str) -> bytes:
-        if chunk.isascii() and chunk.isalpha():  # a space and letters are never split before merging
-            ids = array("I", [t.id for t in self.tokenizer.model.tokenize("\u0120" + chunk)]).tobytes()
+        word = self._WORD.fullmatch(chunk)
+        if word and word[2]:
+            ids = self[word[1]] + self.marks(word[2])
+        elif word:  # a space and letters are never split before merging
+            shown = f" {chunk}".encode().decode("latin-1").translate(self.shown)
+            ids = array("I", [t.id for t in self.tokenizer.model.tokenize(shown)]).tobytes()
         else:
             ids = self.encode(" " + chunk)
         if len(chunk) < 100:
@@ -102,8 +110,10 @@ class Windows(dict):
 
     def __init__(self, left: Side, right: Side, limit: int = 300_000, link_limit: int = 2_000_000):
         super().__init__()
-        self.left_size, self.right_size = left.lengths.tolist(), right.lengths.tolist()
+        self.left_size, self.right_size = left.lengths, right.lengths
         self.limit, self.link_limit = limit, link_limit
+        self.n_ids = max(len(left.tokens), len(right.tokens))
+        self.names = [f"{i}{mark}" for mark in ",|;\n" for i in range(self.n_ids)]
         self.forget()
 
     def forget(self) -> None:
@@ -112,36 +122,44 @@ class Windows(dict):
         self.n_groups, self.start = array("q"), array("q", [0])
         self.left, self.right = array("q"), array("q")
 
-    def make_room(self) -> None:
+    def numbers(self, left: list[bytes], right: list[bytes]) -> np.ndarray:
+        """The number of each window; those not seen before are aligned together."""
         if len(self) > self.limit or len(self.left) > self.link_limit:
             self.forget()
+        found = np.fromiter(map(self.get, zip(left, right), repeat(-1)), dtype=np.int64, count=len(left))
+        unseen = np.flatnonzero(found < 0)
+        if len(unseen):
+            keys = [(left[i], right[i]) for i in unseen.tolist()]
+            self.align(list(dict.fromkeys(keys)))
+            found[unseen] = list(map(self.__getitem__, keys))
+        return found
 
-    def __missing__(self, key: tuple[bytes, bytes]) -> int:
-        a, b = (memoryview(ids).cast("I").tolist() for ids in key)
-        ends_a = list(accumulate(map(self.left_size.__getitem__, a)))
-        ends_b = list(accumulate(map(self.right_size.__getitem__, b)))
-        i = j = 0
-        groups, of_a, of_b = [], str(a[0]), str(b[0])
-        while True:
-            self.left.append(a[i])
-            self.right.append(b[j])
-            if ends_a[i] < ends_b[j]:
-                i += 1
-                of_a += f",{a[i]}"
-            elif ends_a[i] > ends_b[j]:
-                j += 1
-                of_b += f",{b[j]}"
-            else:
-                groups.append(f"{of_a}|{of_b}")
-                i, j = i + 1, j + 1
-                if i == len(a):
-                    break
-                of_a, of_b = str(a[i]), str(b[j])
-        self.start.append(len(self.left))
-        self.n_groups.append(len(groups))
-        self.groups.append(";".join(groups))
-        self[key] = len(self.groups) - 1
-        return self[key]
+    def align(self, keys: list[tuple[bytes, bytes]]) -> None:
+        a, b = (np.frombuffer(b"".join(side), dtype=np.uint32).astype(np.int64) for side in zip(*keys))
+        # windows stand one after another, equally long on both sides
+        ends_a, ends_b = np.cumsum(self.left_size[a]), np.cumsum(self.right_size[b])
+        last = ends_a[np.cumsum([len(ids) // 4 for ids, _ in keys]) - 1]
+
+        # between two neighbouring ends, of whichever side, exactly one token of each side links
+        ends = np.union1d(ends_a, ends_b)
+        left, right = a[np.searchsorted(ends_a, ends)], b[np.searchsorted(ends_b, ends)]
+        shared = np.intersect1d(ends_a, ends_b, assume_unique=True)
+
+        # written group by group: its tokens of one side, then those of the other
+        group_a, group_b = np.searchsorted(shared, ends_a), np.searchsorted(shared, ends_b)
+        mark_a = np.where(shared[group_a] == ends_a, 1, 0)
+        mark_b = np.where(shared[group_b] == ends_b, 2, 0)
+        mark_b[np.searchsorted(ends_b, last)] = 3
+        written = np.empty(len(a) + len(b), dtype=np.int64)
+        written[np.arange(len(a)) + np.searchsorted(group_b, group_a)] = a + self.n_ids * mark_a
+        written[np.arange(len(b)) + np.searchsorted(group_a, group_b, side="right")] = b + self.n_ids * mark_b
+
+        self.update(zip(keys, range(len(self), len(self) + len(keys))))
+        self.groups += "".join(map(self.names.__getitem__, written.tolist())).split("\n")[:-1]
+        self.n_groups.frombytes(np.diff(np.searchsorted(shared, last) + 1, prepend=0).tobytes())
+        self.start.frombytes((np.searchsorted(ends, last) + 1 + len(self.left)).tobytes())
+        self.left.frombytes(left.tobytes())
+        self.right.frombytes(right.tobytes())
 
 
 class Side:
@@ -188,9 +206,7 @@ def aligned(texts: list[bytes | None], a: Side, b: Side, windows: Windows) -> di
     # every text starts with a space on both sides, so no window reaches into the next text
     spaced_a, spaced_b = np.flatnonzero(a.spaced[in_a.ids]), np.flatnonzero(b.spaced[in_b.ids])
     shared, at_a, at_b = np.intersect1d(in_a.starts[spaced_a], in_b.starts[spaced_b], assume_unique=True, return_indices=True)
-    windows.make_room()
-    keys = zip(in_a.cut(spaced_a[at_a]), in_b.cut(spaced_b[at_b]))
-    window = np.fromiter(map(windows.__getitem__, keys), dtype=np.int64, count=len(shared))
+    window = windows.numbers(in_a.cut(spaced_a[at_a]), in_b.cut(spaced_b[at_b]))
     first = np.append(np.searchsorted(shared, in_a.starts[np.cumsum(in_a.sizes) - in_a.sizes]), len(shared))
     text_of = np.repeat(np.arange(len(rows)), np.diff(first))
 
