@@ -241,28 +241,56 @@ def hourly_event_counts_stream(events: DataFrame, out_dir: str, checkpoint: str,
     Whether a record is late depends only on the record, so counts do not
     depend on batch boundaries.  There is no watermark: one box with its clock
     in the future would push it ahead and lose other boxes' records, and the
-    state is only one row per hour and code.  Returns the two queries (counts,
-    late).
+    state is only one row per hour and code.
+
+    An hour closes, and is written to ``out_dir/published``, once a record comes in
+    that was received ``lateness_hours`` or more after its end.  If records of it that
+    were received in time come later, its new counts are published again.  Returns the
+    two queries (counts, late).
     """
     late = is_late(F.col("event_ts"), F.col("secondary_ts"), lateness_hours + 1)
-    marked = events.withColumn("late", late)
-    late_q = _start(marked.where("late").drop("late").writeStream.format("parquet")
+    late_q = _start(events.where(late).writeStream.format("parquet")
                     .option("path", f"{out_dir}/late").option("checkpointLocation", f"{checkpoint}/late"),
                     trigger)
-    counted = (marked.where(~F.col("late"))
-               .withColumn("t", as_instant(F.col("event_ts")))
-               .groupBy(F.window("t", "1 hour"), "event_code").agg(F.count(F.lit(1)).alias("n_events"))
-               .select(F.col("window.start").alias("w"), "event_code", "n_events"))
-    count_q = _keyed_update(counted, f"{out_dir}/counts", f"{checkpoint}/counts", trigger)
-    return [count_q, late_q]
-
-
-def read_hourly_event_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    b = read_batches(spark, f"{out_dir}/counts", "w timestamp, event_code int, n_events bigint")
-    latest = latest_by_key(b, ["w", "event_code"], ["n_events"])
-    start = F.timestamp_add("MICROSECOND", F.unix_micros("w"),
-                            F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
-    return latest.select(start.alias("window_start"), "event_code", "n_events")
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    counts = (events.withColumn("t", as_instant(F.col("event_ts"))).groupBy(F.window("t", "1 hour"), "event_code")
+              .agg(F.count_if(~late).alias("n_events"), F.max(receive_hour(F.col("secondary_ts"))).alias("received"))
+              .select(F.timestamp_add("MICROSECOND", F.unix_micros("window.start"), epoch).alias("window_start"),
+                      "event_code", "n_events", "received"))
+
+    def each_batch(df: DataFrame, batch_id: int) -> None:
+        spark = df.sparkSession
+        earlier, clock = (spark.createDataFrame([], schema) if batch_id == 0 else
+                          spark.read.schema(schema).parquet(_batch_path(f"{out_dir}/{name}", batch_id - 1))
+                          for name, schema in (("open", _HOURLY_COUNTS), ("clock", "received timestamp_ntz")))
+        write_batch(df, f"{out_dir}/changed", batch_id)
+        changed = spark.read.schema(_HOURLY_COUNTS).parquet(_batch_path(f"{out_dir}/changed", batch_id))
+        write_batch(clock.unionByName(changed.select("received")).agg(F.max("received").alias("received")), f"{out_dir}/clock", batch_id)
+        newest = spark.read.parquet(_batch_path(f"{out_dir}/clock", batch_id)).agg(F.max("received")).scalar()
+        closed = F.coalesce(F.timestamp_add("HOUR", F.lit(lateness_hours + 1), F.col("window_start")) <= newest, F.lit(False))
+        unchanged = earlier.join(changed, ["window_start", "event_code"], "left_anti")
+        latest = changed.unionByName(unchanged).where("n_events > 0")
+        write_batch(latest.where(closed), f"{out_dir}/published", batch_id)
+        write_batch(latest.where(~closed), f"{out_dir}/open", batch_id)
+
+    writer = (counts.writeStream.outputMode("update").option("checkpointLocation", f"{checkpoint}/counts")
+              .foreachBatch(each_batch))
+    return [_start(writer, trigger), late_q]
+
+
+_HOURLY_COUNTS = "window_start timestamp_ntz, event_code int, n_events bigint, received timestamp_ntz"
+
+
+def read_hourly_event_counts(spark: SparkSession, out_dir: str, closed_only: bool = False) -> DataFrame:
+    """The latest counts of the closed hours and, unless ``closed_only``, of those still open."""
+    keys = ["window_start", "event_code"]
+    latest = latest_by_key(read_batches(spark, f"{out_dir}/published", _HOURLY_COUNTS), keys, ["n_events"])
+    if closed_only:
+        return latest
+    batches = read_batches(spark, f"{out_dir}/open", _HOURLY_COUNTS)
+    # the last batch may have left nothing open, but each one has a clock
+    last = read_batches(spark, f"{out_dir}/clock", "received timestamp_ntz").agg(F.max("batch_id")).scalar()
+    return latest.unionByName(batches.where(F.col("batch_id") == last).select(*keys, "n_events"))
 
 
 _LATE_ARRIVALS = "receive_hour timestamp_ntz, event_code int, n_events bigint, n_late bigint"

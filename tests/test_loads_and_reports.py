@@ -144,3 +144,24 @@ def test_hours_are_published_when_they_close_and_corrected_later(spark, tmp_path
     assert arrive("13", "xx") == [(10, 2, 0)]
     assert arrive("10", "12") == [(10, 3, 0)]
     assert arrive("15") == [(10, 3, 0), (12, 2, 2)]
+
+
+def test_hourly_counts_are_published_when_an_hour_closes_and_corrected_later(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+
+    def arrive(*records):
+        rows = [("srv", "1", 100, dt.datetime(2026, 2, 1, hour, 30), "", "box", f"20260201{received}") for hour, received in records]
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        stream = spark.readStream.schema(SCHEMA).parquet(landing)
+        for query in streams.hourly_event_counts_stream(stream, out, str(tmp_path / "checkpoint")):
+            query.awaitTermination()
+        found = [sorted((r.window_start.hour, r.n_events) for r in streams.read_hourly_event_counts(spark, out, closed_only).collect())
+                 for closed_only in (True, False)]
+        return found
+
+    assert arrive((10, "10"), (10, "12"), (11, "12")) == [[], [(10, 2), (11, 1)]]
+    assert arrive((10, "13")) == [[(10, 2)], [(10, 2), (11, 1)]]  # too late to count, but it closes the hour
+    assert arrive((10, "11"), (11, "xx")) == [[(10, 3)], [(10, 3), (11, 2)]]
+    assert arrive((11, "15")) == [[(10, 3), (11, 2)]] * 2
+    assert spark.read.parquet(f"{out}/late").count() == 2
+    assert streams.read_batches(spark, f"{out}/published", "window_start timestamp_ntz").count() == 3
