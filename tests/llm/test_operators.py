@@ -277,6 +277,17 @@ def test_classifiers_on_held_out_rows(spark):
     assert all(0 <= r["s"] <= 1 for r in score.values()) and len(score) == 300 + len(ODD)
 
 
+def test_quality_cut_accepts_as_many_labelled_documents_as_are_good(spark):
+    draw = random.Random(5)
+    good = [int(draw.random() < 0.6) for _ in range(9000)]
+    # made-up texts: poor ones have more marks on average, and the two kinds overlap
+    word = lambda marked: f"{draw.randrange(10 ** draw.randrange(1, 9))}{draw.choice('aBcDeé')}" + draw.choice("#*$%&") * (draw.random() < marked)
+    texts = [" ".join(word(0.2 if g else 0.35) for _ in range(draw.randrange(20, 60))) for g in good]
+    docs = documents(spark, texts)
+    model = pairwise_quality.train(docs, labels_of(spark, good, "quality"), F.lit(True))
+    assert docs.where(pairwise_quality.quality_score(model) >= model.accept).count() == sum(good)
+
+
 def test_empty_tables(spark):
     none = documents(spark, [])
     assert minmax_dedup.near_duplicates(none).isEmpty() and host_rules.judged(none).isEmpty()
