@@ -64,6 +64,15 @@ def test_recommendations_equal_a_count_of_all_pairs(spark, many):
     assert_same_rows(rows_of(recommendations.program_recommendations(log, k=4, many=many)), expected)
 
 
+def test_pairs_of_few_busy_boxes_are_dealt_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "PAIRS", 100)
+    boxes = spark.range(3).crossJoin(spark.range(60).withColumnRenamed("id", "class")).select("class", F.col("id").alias("device_id"))
+    shared = recommendations.boxes_in_common(boxes)
+    assert shared.count() == 3600 and shared.where("n_active <> 3").isEmpty()
+    most = shared.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert most < 1200
+
+
 def test_buttons_belong_to_the_channel_tuned_last(spark):
     draw = random.Random(5)
     rows = [(draw.choice("ab"), draw.choice([100, 107]), draw.choice([0, 1, 3599, 3600, 3601, draw.randrange(40_000)]), draw.randrange(3)) for _ in range(200)]
