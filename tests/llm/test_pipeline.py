@@ -1,10 +1,12 @@
 """The corpus pipeline, stage by stage on odd rows and as a whole."""
 
 import random
+import tracemalloc
 
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tessera.llm.text import WordHashes
 from tessera.sources.tables import read_table
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -25,6 +27,16 @@ def test_one_row_of_each_group_of_copies_stays(spark, data_dir):
     assert len(left) == 5 and prose(2) in left and sum(t.startswith(prose(1)) for t in left) == 1
 
 
+def test_hashes_of_very_many_words_take_little_memory():
+    tracemalloc.start()
+    hashes = WordHashes()
+    for start in range(0, 400_000, 1000):
+        hashes.of([b"word%d" % i for i in range(start, start + 1000)])
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 30_000_000
+
+
 def test_filters_keep_their_columns_and_empty_tables(spark, data_dir):
     none = spark.createDataFrame([], SCHEMA)
     for name, stage in corpus_pipeline.STAGES:
