@@ -80,6 +80,14 @@ def test_forgotten_windows_are_aligned_again(files):
         assert again == alignment.aligned([text], a, b, alignment.Windows(a, b))
 
 
+def test_words_seen_before_are_not_tokenised_again(files):
+    a, b = alignment.Side(alignment.ByteTokens(files[0])), alignment.Side(alignment.PieceTokens(files[1]))
+    windows = alignment.Windows(a, b)
+    first = alignment.aligned([b"a fox and a dog"], a, b, windows)
+    a.tokenizer = b.tokenizer = None
+    assert alignment.aligned([b"a dog and a fox"], a, b, windows)["n_a"] == first["n_a"]
+
+
 def test_no_documents_give_no_rows(spark, files):
     found = storage.saved(alignment.aligned_tokens(spark.createDataFrame([], SCHEMA), *files), "alignments")
     assert alignment.with_link_counts(found).collect() == []
