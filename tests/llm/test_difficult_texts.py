@@ -47,3 +47,10 @@ def test_token_ids_of_every_kind_of_character():
             for text in (c, f"ab{c}cd", f"({c}1"):
                 expected = ids.tokenizer.encode(text, add_special_tokens=False).ids
                 assert np.frombuffer(ids.of([text.encode()])[0], dtype="<u4").tolist() == expected, text
+
+
+def test_packing_remembers_a_word_once_for_all_marks_around_it():
+    ids = packing.ChunkIds(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    whole, = ids.of([b"fox, (fox)"])
+    assert {b"fox", b",", b"(", b")"} < set(ids)
+    assert whole == np.array(ids.tokenizer.encode("fox, (fox)", add_special_tokens=False).ids, dtype="<u4").tobytes()
