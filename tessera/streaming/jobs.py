@@ -64,11 +64,6 @@ def latest_by_key(batches: DataFrame, keys: list[str], values: list[str]) -> Dat
     return batches.groupBy(*keys).agg(best).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
-def as_instant(ts_ntz: Column) -> Column:
-    """A TIMESTAMP_NTZ read as a UTC instant (watermarks need TIMESTAMP)."""
-    return F.timestamp_micros(epoch_micros(ts_ntz))
-
-
 def is_late(event_ts: Column, secondary_ts: Column, hours: int) -> Column:
     """Received at least ``hours`` after the event's clock hour (an unreadable
     receive hour counts as on time)."""
@@ -232,6 +227,38 @@ def read_top_devices(spark: SparkSession, out_dir: str) -> DataFrame:
 # Event-time figures with lateness rules
 # --------------------------------------------------------------------------
 
+def _add_hours(counts: DataFrame, keys: list[str], out_dir: str, batch_id: int, lateness_hours: int) -> None:
+    """Add a micro-batch's counts per hour to those of all earlier ones and publish the hours it closes.
+
+    ``counts`` has ``keys``, the clock hour first, ``received`` (the latest receive hour)
+    and the counts, ``n_events`` among them.  ``out_dir/totals`` gets one row per key and
+    batch, so a batch reads what the one before wrote and nothing older.  An hour that
+    is closed goes to ``out_dir/published`` when it closes and when its counts change later.
+    """
+    spark = counts.sparkSession
+    numbers = [c for c in counts.columns if c not in (*keys, "received")]
+    earlier = (spark.createDataFrame([], counts.schema) if batch_id == 0 else
+               spark.read.schema(counts.schema).parquet(_batch_path(f"{out_dir}/totals", batch_id - 1)))
+    both = counts.withColumn("changed", F.col("n_events") > 0).unionByName(earlier.withColumn("changed", F.lit(False)))
+    totals = both.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in numbers], F.max("received").alias("received"),
+                                     F.bool_or("changed").alias("changed"))
+    write_batch(totals, f"{out_dir}/totals", batch_id)
+    totals = spark.read.schema(totals.schema).parquet(_batch_path(f"{out_dir}/totals", batch_id))
+    closes = F.timestamp_add("HOUR", F.lit(lateness_hours + 1), F.col(keys[0]))
+    closed, closed_before = (F.coalesce(closes <= rows.agg(F.max("received")).scalar(), F.lit(False)) for rows in (totals, earlier))
+    fresh = totals.where((F.col("n_events") > 0) & closed & (F.col("changed") | ~closed_before))
+    write_batch(fresh.select(*keys, *numbers), f"{out_dir}/published", batch_id)
+
+
+def _latest_hours(spark: SparkSession, out_dir: str, schema: str, keys: list[str], values: list[str], closed_only: bool) -> DataFrame:
+    """The published hours with their latest counts or, unless ``closed_only``, all hours."""
+    if closed_only:
+        return latest_by_key(read_batches(spark, f"{out_dir}/published", schema), keys, values)
+    totals = read_batches(spark, f"{out_dir}/totals", schema)
+    last = totals.agg(F.max("batch_id")).scalar()
+    return totals.where((F.col("batch_id") == last) & (F.col("n_events") > 0)).select(*keys, *values)
+
+
 def hourly_event_counts_stream(events: DataFrame, out_dir: str, checkpoint: str,
                                lateness_hours: int = 2,
                                trigger: dict | None = None) -> list[StreamingQuery]:
@@ -240,8 +267,8 @@ def hourly_event_counts_stream(events: DataFrame, out_dir: str, checkpoint: str,
 
     Whether a record is late depends only on the record, so counts do not
     depend on batch boundaries.  There is no watermark: one box with its clock
-    in the future would push it ahead and lose other boxes' records, and the
-    state is only one row per hour and code.
+    in the future would push it ahead and lose other boxes' records, and what is
+    kept between batches is only one row per hour and code.
 
     An hour closes, and is written to ``out_dir/published``, once a record comes in
     that was received ``lateness_hours`` or more after its end.  If records of it that
@@ -252,48 +279,20 @@ def hourly_event_counts_stream(events: DataFrame, out_dir: str, checkpoint: str,
     late_q = _start(events.where(late).writeStream.format("parquet")
                     .option("path", f"{out_dir}/late").option("checkpointLocation", f"{checkpoint}/late"),
                     trigger)
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    counts = (events.withColumn("t", as_instant(F.col("event_ts"))).groupBy(F.window("t", "1 hour"), "event_code")
-              .agg(F.count_if(~late).alias("n_events"), F.max(receive_hour(F.col("secondary_ts"))).alias("received"))
-              .select(F.timestamp_add("MICROSECOND", F.unix_micros("window.start"), epoch).alias("window_start"),
-                      "event_code", "n_events", "received"))
 
     def each_batch(df: DataFrame, batch_id: int) -> None:
-        spark = df.sparkSession
-        earlier, clock = (spark.createDataFrame([], schema) if batch_id == 0 else
-                          spark.read.schema(schema).parquet(_batch_path(f"{out_dir}/{name}", batch_id - 1))
-                          for name, schema in (("open", _HOURLY_COUNTS), ("clock", "received timestamp_ntz")))
-        write_batch(df, f"{out_dir}/changed", batch_id)
-        changed = spark.read.schema(_HOURLY_COUNTS).parquet(_batch_path(f"{out_dir}/changed", batch_id))
-        write_batch(clock.unionByName(changed.select("received")).agg(F.max("received").alias("received")), f"{out_dir}/clock", batch_id)
-        newest = spark.read.parquet(_batch_path(f"{out_dir}/clock", batch_id)).agg(F.max("received")).scalar()
-        closed = F.coalesce(F.timestamp_add("HOUR", F.lit(lateness_hours + 1), F.col("window_start")) <= newest, F.lit(False))
-        unchanged = earlier.join(changed, ["window_start", "event_code"], "left_anti")
-        latest = changed.unionByName(unchanged).where("n_events > 0")
-        write_batch(latest.where(closed), f"{out_dir}/published", batch_id)
-        write_batch(latest.where(~closed), f"{out_dir}/open", batch_id)
-
-    writer = (counts.writeStream.outputMode("update").option("checkpointLocation", f"{checkpoint}/counts")
-              .foreachBatch(each_batch))
-    return [_start(writer, trigger), late_q]
-
+        counts = (df.where(F.col("event_ts").isNotNull()).groupBy(hour_start(F.col("event_ts")).alias("window_start"), "event_code")
+                  .agg(F.count_if(~late).alias("n_events"), F.max(receive_hour(F.col("secondary_ts"))).alias("received")))
+        _add_hours(counts, ["window_start", "event_code"], out_dir, batch_id, lateness_hours)
 
-_HOURLY_COUNTS = "window_start timestamp_ntz, event_code int, n_events bigint, received timestamp_ntz"
+    writer = events.writeStream.option("checkpointLocation", f"{checkpoint}/counts").foreachBatch(each_batch)
+    return [_start(writer, trigger), late_q]
 
 
 def read_hourly_event_counts(spark: SparkSession, out_dir: str, closed_only: bool = False) -> DataFrame:
     """The latest counts of the closed hours and, unless ``closed_only``, of those still open."""
-    keys = ["window_start", "event_code"]
-    latest = latest_by_key(read_batches(spark, f"{out_dir}/published", _HOURLY_COUNTS), keys, ["n_events"])
-    if closed_only:
-        return latest
-    batches = read_batches(spark, f"{out_dir}/open", _HOURLY_COUNTS)
-    # the last batch may have left nothing open, but each one has a clock
-    last = read_batches(spark, f"{out_dir}/clock", "received timestamp_ntz").agg(F.max("batch_id")).scalar()
-    return latest.unionByName(batches.where(F.col("batch_id") == last).select(*keys, "n_events"))
-
-
-_LATE_ARRIVALS = "receive_hour timestamp_ntz, event_code int, n_events bigint, n_late bigint"
+    return _latest_hours(spark, out_dir, "window_start timestamp_ntz, event_code int, n_events bigint",
+                         ["window_start", "event_code"], ["n_events"], closed_only)
 
 
 def late_arrivals_stream(events: DataFrame, out_dir: str, checkpoint: str, lateness_hours: int = 2,
@@ -302,46 +301,23 @@ def late_arrivals_stream(events: DataFrame, out_dir: str, checkpoint: str, laten
 
     An hour closes, and is written to ``out_dir/published``, once a record comes in
     whose receive hour lies ``lateness_hours`` after its end.  If more of its records
-    come later, its new totals are published again.  Spark's state holds the totals;
-    ``out_dir/open`` has the hours still open after each batch, so a batch reads what
-    the one before left open and nothing older.
+    come later, its new totals are published again.
     """
-    r = receive_hour(F.col("secondary_ts"))
     late = is_late(F.col("event_ts"), F.col("secondary_ts"), lateness_hours)
-    totals = events.groupBy(r.alias("receive_hour"), "event_code").agg(F.count("*").alias("n_events"), F.count_if(late).alias("n_late"))
 
     def each_batch(df: DataFrame, batch_id: int) -> None:
-        earlier = _open_hours(df.sparkSession, out_dir, batch_id - 1)
-        write_batch(df.select("*", F.lit(True).alias("changed"))
-                    .unionByName(earlier.select("*", F.lit(False).alias("changed"))), f"{out_dir}/seen", batch_id)
-        seen = df.sparkSession.read.parquet(_batch_path(f"{out_dir}/seen", batch_id))
-        # the newest hour seen so far is always open
-        newest = seen.agg(F.max("receive_hour")).scalar()
-        closed = F.coalesce(F.timestamp_add("HOUR", F.lit(lateness_hours + 1), F.col("receive_hour")) <= newest, F.lit(False))
-        latest = seen.groupBy("receive_hour", "event_code").agg(F.max_by(F.struct("n_events", "n_late"), "changed").alias("n"))
-        latest = latest.select("receive_hour", "event_code", "n.*")
-        write_batch(latest.where(closed), f"{out_dir}/published", batch_id)
-        write_batch(latest.where(~closed), f"{out_dir}/open", batch_id)
-
-    writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(each_batch)
-    return _start(writer, trigger)
-
+        counts = (df.groupBy(receive_hour(F.col("secondary_ts")).alias("receive_hour"), "event_code")
+                  .agg(F.count("*").alias("n_events"), F.count_if(late).alias("n_late")))
+        _add_hours(counts.withColumn("received", F.col("receive_hour")), ["receive_hour", "event_code"], out_dir, batch_id, lateness_hours)
 
-def _open_hours(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame:
-    if batch_id < 0:
-        return spark.createDataFrame([], _LATE_ARRIVALS)
-    return spark.read.schema(_LATE_ARRIVALS).parquet(_batch_path(f"{out_dir}/open", batch_id))
+    writer = events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each_batch)
+    return _start(writer, trigger)
 
 
 def read_late_arrivals(spark: SparkSession, out_dir: str, input_ended: bool = False) -> DataFrame:
     """The published hours with their latest totals; at the end of the input the open hours too."""
-    keys, values = ["receive_hour", "event_code"], ["n_events", "n_late"]
-    published = read_batches(spark, f"{out_dir}/published", _LATE_ARRIVALS)
-    latest = latest_by_key(published, keys, values)
-    if input_ended:
-        batches = read_batches(spark, f"{out_dir}/open", _LATE_ARRIVALS)
-        latest = latest.unionByName(batches.where(F.col("batch_id") == batches.agg(F.max("batch_id")).scalar()).select(*keys, *values))
-    return latest
+    return _latest_hours(spark, out_dir, "receive_hour timestamp_ntz, event_code int, n_events bigint, n_late bigint",
+                         ["receive_hour", "event_code"], ["n_events", "n_late"], closed_only=not input_ended)
 
 
 _SESSION_OUT = "device_id string, start_us long, end_us long, n_events long"

@@ -165,3 +165,13 @@ def test_hourly_counts_are_published_when_an_hour_closes_and_corrected_later(spa
     assert arrive((11, "15")) == [[(10, 3), (11, 2)]] * 2
     assert spark.read.parquet(f"{out}/late").count() == 2
     assert streams.read_batches(spark, f"{out}/published", "window_start timestamp_ntz").count() == 3
+
+
+def test_running_counts_keep_no_state_store(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    spark.createDataFrame([event(100, "", received="2026020110")], SCHEMA).write.parquet(landing)
+    for start in (streams.hourly_event_counts_stream, streams.late_arrivals_stream):
+        queries = start(spark.readStream.schema(SCHEMA).parquet(landing), str(tmp_path / start.__name__), str(tmp_path / f"{start.__name__}-checkpoint"))
+        for query in queries if isinstance(queries, list) else [queries]:
+            query.awaitTermination()
+            assert query.lastProgress.numInputRows and not query.lastProgress.stateOperators
