@@ -7,13 +7,9 @@ for a continuously running job.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tessera.functions.words import is_blank_line, raw_words
 from tessera.operators import stb as stb_ops
@@ -320,33 +316,34 @@ def read_late_arrivals(spark: SparkSession, out_dir: str, input_ended: bool = Fa
                          ["receive_hour", "event_code"], ["n_events", "n_late"], closed_only=not input_ended)
 
 
-_SESSION_OUT = "device_id string, start_us long, end_us long, n_events long"
-_SESSION_STATE = "start_us array<long>, end_us array<long>, n array<long>"
+_SESSIONS = "device_id string, start_us bigint, end_us bigint, n_events bigint, closed boolean"
+
 
+def _merge_sessions(parts: DataFrame, gap_us: int) -> DataFrame:
+    """Join parts of a device's sessions that lie at most ``gap_us`` apart.
 
-def _merge_sessions(intervals: list[tuple[int, int, int]], gap_us: int) -> list[list[int]]:
-    out: list[list[int]] = []
-    for s, e, n in sorted(intervals):
-        if out and s - out[-1][1] <= gap_us:
-            out[-1][1] = max(out[-1][1], e)
-            out[-1][2] += n
-        else:
-            out.append([s, e, n])
-    return out
+    ``parts`` are sessions of earlier micro-batches (``batch_id``) and new stretches of
+    activity (no ``batch_id``).  Sessions only grow, so an older version of one lies
+    within the newest, which alone is counted.  ``closed`` stays true for a session
+    whose parts all were.
+    """
+    order = Window.partitionBy("device_id").orderBy("start_us", F.desc("end_us"), F.desc("batch_id"))
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    old_end = F.when(F.col("batch_id").isNotNull(), F.col("end_us"))
+    replaced = F.coalesce(old_end.isNotNull() & (F.col("start_us") <= F.max(old_end).over(before)), F.lit(False))
+    first = F.coalesce(F.col("start_us") - F.max("end_us").over(before) > gap_us, F.lit(True))
+    return (parts.withColumn("replaced", replaced).withColumn("first", first.cast("int"))
+            .withColumn("session", F.sum("first").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy("device_id", "session")
+            .agg(F.min("start_us").alias("start_us"), F.max("end_us").alias("end_us"),
+                 F.sum(F.when(~F.col("replaced"), F.col("n_events"))).alias("n_events"), F.bool_and("closed").alias("closed"))
+            .drop("session"))
 
 
-def _session_updater(gap_us: int):
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        intervals: list[tuple[int, int, int]] = []
-        if state.exists:
-            starts, ends, ns = state.get
-            intervals.extend(zip(starts, ends, ns))
-        for pdf in batches:
-            intervals.extend((int(u), int(u), 1) for u in pdf["us"])
-        sessions = _merge_sessions(intervals, gap_us)
-        state.update(tuple([s[i] for s in sessions] for i in range(3)))
-        yield pd.DataFrame([(key[0], *s) for s in sessions], columns=["device_id", "start_us", "end_us", "n_events"])
-    return update
+def _sessions_after(spark: SparkSession, out_dir: str, last: int | Column) -> DataFrame:
+    """All versions of the sessions closed by batch ``last``, and the sessions it left open."""
+    written = read_batches(spark, f"{out_dir}/sessions", _SESSIONS)
+    return written.where((F.col("batch_id") == last) | (F.col("closed") & (F.col("batch_id") < last)))
 
 
 def sessions_stream(events: DataFrame, out_dir: str, checkpoint: str, gap_minutes: int = 30,
@@ -356,32 +353,49 @@ def sessions_stream(events: DataFrame, out_dir: str, checkpoint: str, gap_minute
     records received ``lateness_hours`` or more after their event hour set
     aside in ``out_dir/late``.
 
-    Each device's sessions live in Spark's state store, three numbers each, and
-    are emitted again whenever the device has new records.  No watermark closes
-    them, so a record that fills an old gap still joins its sessions and one
-    clock in the future costs no other record.  Returns the two queries
-    (sessions, late).
+    A session closes once a record comes in that was received ``lateness_hours`` or more
+    after the hour in which its next event could have been.  It is written to
+    ``out_dir/sessions`` when it closes and again if later records change it; open
+    sessions are written with every micro-batch.  No watermark drops closed ones, so a
+    record that fills an old gap still joins its sessions and one clock in the future
+    costs no other record.  Events are first counted per device and stretch of
+    ``gap_minutes``, which no session is cut by, so a busy device is no heavier to merge
+    than the hours it was on.  Returns the two queries (sessions, late).
     """
-    gap_us = gap_minutes * 60 * 1_000_000
-    marked = events.withColumn("late", is_late(F.col("event_ts"), F.col("secondary_ts"), lateness_hours))
-    late_q = _start(marked.where("late").drop("late").writeStream.format("parquet")
+    gap_us, hour_us = gap_minutes * 60 * 1_000_000, 3600 * 1_000_000
+    late = is_late(F.col("event_ts"), F.col("secondary_ts"), lateness_hours)
+    late_q = _start(events.where(late).writeStream.format("parquet")
                     .option("path", f"{out_dir}/late").option("checkpointLocation", f"{checkpoint}/late"),
                     trigger)
-    ok = (marked.where(~F.col("late"))
-          .select("device_id", epoch_micros(F.col("event_ts")).alias("us")))
-    sessions = ok.groupBy("device_id").applyInPandasWithState(
-        _session_updater(gap_us), _SESSION_OUT, _SESSION_STATE, "update",
-        GroupStateTimeout.NoTimeout)
-    session_q = _keyed_update(sessions, f"{out_dir}/sessions", f"{checkpoint}/sessions", trigger)
-    return [session_q, late_q]
-
-
-def read_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Each device's sessions as of its latest records."""
-    b = read_batches(spark, f"{out_dir}/sessions", _SESSION_OUT)
-    last = b.groupBy("device_id").agg(F.max("batch_id").alias("batch_id"))
-    both = b.join(last, ["device_id", "batch_id"])
+
+    def each_batch(df: DataFrame, batch_id: int) -> None:
+        spark = df.sparkSession
+        received = df.select(epoch_micros(receive_hour(F.col("secondary_ts"))).alias("received"))
+        if batch_id:
+            received = received.unionByName(spark.read.schema("received bigint").parquet(_batch_path(f"{out_dir}/clock", batch_id - 1)))
+        write_batch(received.agg(F.max("received").alias("received")), f"{out_dir}/clock", batch_id)
+        newest = spark.read.schema("received bigint").parquet(_batch_path(f"{out_dir}/clock", batch_id)).agg(F.max("received")).scalar()
+
+        us = F.col("us")
+        new = (df.where(~late & F.col("event_ts").isNotNull()).select("device_id", epoch_micros(F.col("event_ts")).alias("us"))
+               .groupBy("device_id", (us - F.pmod(us, F.lit(max(gap_us, 1)))).alias("stretch"))
+               .agg(F.min("us").alias("start_us"), F.max("us").alias("end_us"), F.count("*").alias("n_events"))
+               .drop("stretch").withColumns({"closed": F.lit(False), "batch_id": F.lit(None).cast("int")}))
+        sessions = _merge_sessions(new.unionByName(_sessions_after(spark, out_dir, batch_id - 1)), gap_us)
+        could_go_on = F.col("end_us") + gap_us
+        closes = could_go_on - F.pmod(could_go_on, F.lit(hour_us)) + lateness_hours * hour_us
+        write_batch(sessions.where(~F.col("closed")).withColumn("closed", F.coalesce(closes <= newest, F.lit(False))),
+                    f"{out_dir}/sessions", batch_id)
+
+    writer = events.writeStream.option("checkpointLocation", f"{checkpoint}/sessions").foreachBatch(each_batch)
+    return [_start(writer, trigger), late_q]
+
+
+def read_sessions(spark: SparkSession, out_dir: str, closed_only: bool = False) -> DataFrame:
+    """The closed sessions as last written and, unless ``closed_only``, those still open."""
+    written = read_batches(spark, f"{out_dir}/sessions", _SESSIONS)
+    known = written.where("closed") if closed_only else _sessions_after(spark, out_dir, written.agg(F.max("batch_id")).scalar())
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return both.select("device_id", F.timestamp_add("MICROSECOND", F.col("start_us"), epoch).alias("session_start"),
-                       F.timestamp_add("MICROSECOND", F.col("end_us"), epoch).alias("session_end"),
-                       "n_events")
+    return _merge_sessions(known, gap_us=0).select(
+        "device_id", F.timestamp_add("MICROSECOND", F.col("start_us"), epoch).alias("session_start"),
+        F.timestamp_add("MICROSECOND", F.col("end_us"), epoch).alias("session_end"), "n_events")

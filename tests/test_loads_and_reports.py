@@ -167,10 +167,33 @@ def test_hourly_counts_are_published_when_an_hour_closes_and_corrected_later(spa
     assert streams.read_batches(spark, f"{out}/published", "window_start timestamp_ntz").count() == 3
 
 
+def test_sessions_are_published_when_they_close_and_corrected_later(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+
+    def arrive(*records):
+        rows = [("srv", "1", 100, dt.datetime(2026, 2, 1, hour, minute), "", "box", f"20260201{received}") for hour, minute, received in records]
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        stream = spark.readStream.schema(SCHEMA).parquet(landing)
+        for query in streams.sessions_stream(stream, out, str(tmp_path / "checkpoint")):
+            query.awaitTermination()
+        return [sorted((f"{r.session_start:%H:%M}", f"{r.session_end:%H:%M}", r.n_events) for r in streams.read_sessions(spark, out, closed_only).collect())
+                for closed_only in (True, False)]
+
+    early, later = ("10:00", "10:20", 2), ("11:10", "11:10", 1)
+    assert arrive((10, 0, "10"), (10, 20, "10"), (11, 10, "11")) == [[], [early, later]]
+    assert arrive((10, 5, "12")) == [[early], [early, later]]  # too late to count, but it closes the first session
+    assert arrive((14, 0, "14")) == [[early, later], [early, later, ("14:00", "14:00", 1)]]
+    # records without a readable receive hour are in time: these join the two closed sessions
+    assert arrive((10, 45, "xx"), (10, 45, "xx")) == [[("10:00", "11:10", 5)], [("10:00", "11:10", 5), ("14:00", "14:00", 1)]]
+    assert arrive((11, 10, "xx"))[0] == [("10:00", "11:10", 6)]
+    assert spark.read.parquet(f"{out}/late").count() == 1
+    assert streams.read_batches(spark, f"{out}/sessions", "closed boolean").where("closed").count() == 4
+
+
 def test_running_counts_keep_no_state_store(spark, tmp_path):
     landing = str(tmp_path / "landing")
     spark.createDataFrame([event(100, "", received="2026020110")], SCHEMA).write.parquet(landing)
-    for start in (streams.hourly_event_counts_stream, streams.late_arrivals_stream):
+    for start in (streams.hourly_event_counts_stream, streams.late_arrivals_stream, streams.sessions_stream):
         queries = start(spark.readStream.schema(SCHEMA).parquet(landing), str(tmp_path / start.__name__), str(tmp_path / f"{start.__name__}-checkpoint"))
         for query in queries if isinstance(queries, list) else [queries]:
             query.awaitTermination()
