@@ -54,3 +54,13 @@ def test_packing_remembers_a_word_once_for_all_marks_around_it():
     whole, = ids.of([b"fox, (fox)"])
     assert {b"fox", b",", b"(", b")"} < set(ids)
     assert whole == np.array(ids.tokenizer.encode("fox, (fox)", add_special_tokens=False).ids, dtype="<u4").tobytes()
+
+
+def test_packing_keeps_common_words_and_forgets_the_rest():
+    ids = packing.ChunkIds(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), limit=10)
+    for i in range(20):
+        text = "fox " + " ".join("".join(chr(97 + (i * 10 + k) // d % 26) for d in (676, 26, 1)) for k in range(10))
+        expected = np.array(ids.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        assert ids.of([text.encode()]) == [expected]
+        assert i == 0 or b"fox" in ids.earlier
+        assert len(ids) + len(ids.earlier) <= 40
